@@ -1,0 +1 @@
+SELECT count(*) AS movies_available_on_amazon FROM movies WHERE hosted_at = 'AMAZON'

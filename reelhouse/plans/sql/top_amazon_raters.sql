@@ -1,0 +1,2 @@
+SELECT client_id, count(*) AS evaluations FROM ratings WHERE client_id LIKE 'AMA%'
+GROUP BY client_id ORDER BY evaluations DESC, client_id LIMIT 5
