@@ -10,12 +10,191 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX, Star
-from reelhouse.plans import analytics
+from reelhouse.operators import conform, quality
+from reelhouse.plans import activity, analytics, reviews, sketches
 from reelhouse.plans.star import conform_sources, integrated_star, landing_from_tables, loaded_star
+from reelhouse.sources.landing import read_landing
+
+
+def _integrated(spark: SparkSession, folder: str) -> Star:
+    return integrated_star(conform_sources(landing_from_tables(spark, folder)))
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    return loaded_star(integrated_star(conform_sources(landing_from_tables(spark, folder))))
+    return loaded_star(_integrated(spark, folder))
+
+
+# Per-source dimensions and facts.
+
+
+def review_movie_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.review_movie_dimension(landing_from_tables(spark, folder).reviews)
+
+
+def review_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.review_time_dimension(landing_from_tables(spark, folder).reviews)
+
+
+def review_rating_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.review_rating_fact(landing_from_tables(spark, folder).reviews)
+
+
+def catalog_movie_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.catalog_movie_dimension(landing_from_tables(spark, folder).titles)
+
+
+def block_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.block_time_dimension(landing_from_tables(spark, folder).block_record_fields())
+
+
+def block_rating_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return conform.block_rating_fact(landing_from_tables(spark, folder).block_records())
+
+
+def integrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrated(spark, folder).movies
+
+
+def integrated_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrated(spark, folder).dates
+
+
+def integrated_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return _integrated(spark, folder).ratings
+
+
+def dedup_video_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.dedup_reviews(read_landing(spark, folder, "video_reviews"))
+
+
+# Constraint checks and quarantines.
+
+
+def required_column_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_column_violations(_integrated(spark, folder))
+
+
+def duplicate_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_violations(_integrated(spark, folder))
+
+
+def orphan_rating_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_rating_violations(_integrated(spark, folder))
+
+
+def string_length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.string_length_violations(_star(spark, folder))
+
+
+def star_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    integrated = _integrated(spark, folder)
+    return quality.star_constraint_report(integrated, loaded_star(integrated))
+
+
+def malformed_block_records(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.malformed_block_records(landing_from_tables(spark, folder).block_records())
+
+
+def review_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.review_row_quarantine(read_landing(spark, folder, "video_reviews"))
+
+
+# Review exports and landing log.
+
+
+def category_yearly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.category_yearly_volume(read_landing(spark, folder, "video_reviews"))
+
+
+def product_edition_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.product_edition_groups(read_landing(spark, folder, "video_reviews"))
+
+
+def review_helpfulness_by_star(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_helpfulness_by_star(read_landing(spark, folder, "video_reviews"))
+
+
+def verified_purchase_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.verified_purchase_rating_gap(read_landing(spark, folder, "video_reviews"))
+
+
+def title_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.title_id_conflicts(
+        read_landing(spark, folder, "title_catalog"), read_landing(spark, folder, "video_reviews")
+    )
+
+
+def file_landing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.file_landing_summary(read_landing(spark, folder, "file_arrivals"))
+
+
+# Activity over the loaded ratings.
+
+
+def client_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.client_activity_span(_star(spark, folder).ratings)
+
+
+def client_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.client_cohort_retention(_star(spark, folder).ratings)
+
+
+def platform_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.platform_monthly_activity(_star(spark, folder).ratings)
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rating_distribution(_star(spark, folder).ratings)
+
+
+def rolling_daily_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.rolling_daily_ratings(_star(spark, folder).ratings)
+
+
+def calendar_gap_days(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.calendar_gap_days(_star(spark, folder).ratings)
+
+
+def title_running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.title_running_totals(_star(spark, folder).ratings)
+
+
+def title_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return activity.title_rank_by_year(star.ratings, star.movies)
+
+
+def rating_age_profile(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return activity.rating_age_profile(star.ratings, star.movies)
+
+
+def launch_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return activity.launch_year_profile(star.ratings, star.movies)
+
+
+def weighted_title_rating(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return activity.weighted_title_rating(star.ratings, star.movies)
+
+
+# Sketches.
+
+
+def approx_monthly_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_monthly_distinct_clients(_star(spark, folder).ratings)
+
+
+def approx_title_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_title_rating_quantiles(_star(spark, folder).ratings)
+
+
+def heavy_hitter_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_titles(_star(spark, folder).ratings)
+
+
+# Market analyses.
 
 
 def amazon_catalog_size(spark: SparkSession, folder: str) -> DataFrame:
