@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX, Star
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, reviews, sketches
+from reelhouse.plans import activity, analytics, reviews, sketches, warehouse
 from reelhouse.plans.star import conform_sources, integrated_star, landing_from_tables, loaded_star
+from reelhouse.session import scratch_path
 from reelhouse.sources.landing import read_landing
 
 
@@ -282,3 +283,63 @@ def latest_day_own_platform(spark: SparkSession, folder: str) -> DataFrame:
 def shared_title_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     return analytics.shared_title_rating_gap(star.ratings, star.movies)
+
+
+# Publishing, staging and loading. Output goes under ``root``; when none is
+# given, a new folder under the session's checkpoint root is used.
+
+
+def _root(spark: SparkSession, root: str | None, name: str) -> str:
+    return root or scratch_path(spark, name)
+
+
+def _database(location: str, root: str | None) -> str:
+    """The warehouse database: fixed for a given root, unique for a fresh scratch location."""
+    if root:
+        return "reelhouse"
+    return "reelhouse_" + location.rstrip("/").rsplit("-", 1)[-1]
+
+
+def publish_star_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return warehouse.publish_star_tables(spark, _integrated(spark, folder), _root(spark, root, "published"))
+
+
+def register_stage_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    location = _root(spark, root, "published")
+    warehouse.publish_star_tables(spark, _integrated(spark, folder), location)
+    return warehouse.register_stage_tables(spark, location, _database(location, root))
+
+
+def _load(spark: SparkSession, folder: str, table: str, root: str | None) -> DataFrame:
+    location = _root(spark, root, "warehouse")
+    published = _root(spark, None, "published")
+    warehouse.publish_star_tables(spark, _integrated(spark, folder), published)
+    staged = warehouse.read_star(spark, published)
+    database = _database(location, root)
+    warehouse.create_tables(spark, location, database)
+    return warehouse.load_table(spark, table, getattr(staged, table), database)
+
+
+def load_dates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load(spark, folder, "dates", root)
+
+
+def load_movies(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load(spark, folder, "movies", root)
+
+
+def load_ratings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _load(spark, folder, "ratings", root)
+
+
+# A caller-supplied statement; the default lists each platform's catalog size.
+DEFAULT_WAREHOUSE_SQL = (
+    "SELECT hosted_at, count(*) AS movies FROM movies GROUP BY hosted_at"
+)
+
+
+def run_warehouse_sql(spark: SparkSession, folder: str, query: str = DEFAULT_WAREHOUSE_SQL, root: str | None = None) -> DataFrame:
+    location = _root(spark, root, "warehouse")
+    database = _database(location, root)
+    warehouse.load_star(spark, _integrated(spark, folder), location, database)
+    return warehouse.run_warehouse_sql(spark, query, database)
