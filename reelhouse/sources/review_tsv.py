@@ -34,14 +34,19 @@ def read_review_lines(spark: SparkSession, path: str | list[str], name_glob: str
     )
 
 
-def review_columns(review_lines: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS) -> DataFrame:
-    """Pick columns by header name; empty fields are NULL; star_rating as int."""
+def review_columns(
+    review_lines: DataFrame, columns: tuple[str, ...] = REVIEW_COLUMNS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Pick columns by header name; empty fields are NULL; star_rating as int.
+
+    ``keep`` names columns of ``review_lines`` (such as file_name) to pass through.
+    """
     by_name = F.map_from_arrays(
         F.slice("header", 1, F.least(F.size("header"), F.size("fields"))),
         F.slice("fields", 1, F.least(F.size("header"), F.size("fields"))),
     )
     picked = [empty_to_null(F.try_element_at(by_name, F.lit(c))).alias(c) for c in columns]
-    out = review_lines.select(*picked)
+    out = review_lines.select(*keep, *picked)
     if "star_rating" in columns:
         out = out.withColumn("star_rating", F.col("star_rating").try_cast("int"))
     return out
