@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX, Star
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, reviews, sketches, warehouse
+from reelhouse.plans import activity, analytics, recommend, reviews, sketches, titles, warehouse
 from reelhouse.plans.star import conform_sources, integrated_star, landing_from_tables, loaded_star
 from reelhouse.session import scratch_path
 from reelhouse.sources.landing import read_landing
@@ -343,3 +343,29 @@ def run_warehouse_sql(spark: SparkSession, folder: str, query: str = DEFAULT_WAR
     database = _database(location, root)
     warehouse.load_star(spark, _integrated(spark, folder), location, database)
     return warehouse.run_warehouse_sql(spark, query, database)
+
+
+# Title identity.
+
+
+def normalized_title_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return titles.normalized_title_overlap(_star(spark, folder).movies)
+
+
+def title_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return titles.title_identity_groups(_star(spark, folder).movies, read_landing(spark, folder, "video_reviews"))
+
+
+# Rating model.
+
+
+def rating_prediction_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    return recommend.rating_predictions(spark, _star(spark, folder).ratings, _root(spark, model_path, "effects-model"))
+
+
+def client_recommendations(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    path = _root(spark, model_path, "effects-model")
+    recommend.fit_effects(recommend.block_star_ratings(star.ratings)).save(path)
+    model = recommend.EffectsModel.load(spark, path)
+    return recommend.recommend_unrated(model, star.ratings, star.movies)
