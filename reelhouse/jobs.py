@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX, Star
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, recommend, reviews, sketches, titles, warehouse
+from reelhouse.plans import activity, analytics, recommend, reviews, similarity, sketches, titles, warehouse
 from reelhouse.plans.star import conform_sources, integrated_star, landing_from_tables, loaded_star
 from reelhouse.session import scratch_path
 from reelhouse.sources.landing import read_landing
@@ -369,3 +369,7 @@ def client_recommendations(spark: SparkSession, folder: str, model_path: str | N
     recommend.fit_effects(recommend.block_star_ratings(star.ratings)).save(path)
     model = recommend.EffectsModel.load(spark, path)
     return recommend.recommend_unrated(model, star.ratings, star.movies)
+
+
+def title_co_rating_similarity(spark: SparkSession, folder: str, min_co: int = 20) -> DataFrame:
+    return similarity.co_rating_similarity(_star(spark, folder).ratings, min_co=min_co)
