@@ -9,20 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.model import AMAZON, NETFLIX, Star
+from reelhouse.model import AMAZON, NETFLIX
 from reelhouse.operators import conform, quality
 from reelhouse.plans import activity, analytics, recommend, reviews, similarity, sketches, titles, warehouse
-from reelhouse.plans.star import conform_sources, integrated_star, landing_from_tables, loaded_star
+from reelhouse.plans.star import LazyStar, landing_from_tables
 from reelhouse.session import scratch_path
 from reelhouse.sources.landing import read_landing
 
 
-def _integrated(spark: SparkSession, folder: str) -> Star:
-    return integrated_star(conform_sources(landing_from_tables(spark, folder)))
+def _integrated(spark: SparkSession, folder: str) -> LazyStar:
+    return LazyStar(landing_from_tables(spark, folder), loaded=False)
 
 
-def _star(spark: SparkSession, folder: str) -> Star:
-    return loaded_star(_integrated(spark, folder))
+def _star(spark: SparkSession, folder: str) -> LazyStar:
+    return LazyStar(landing_from_tables(spark, folder), loaded=True)
 
 
 # Per-source dimensions and facts.
@@ -88,8 +88,7 @@ def string_length_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
-    integrated = _integrated(spark, folder)
-    return quality.star_constraint_report(integrated, loaded_star(integrated))
+    return quality.star_constraint_report(_integrated(spark, folder), _star(spark, folder))
 
 
 def malformed_block_records(spark: SparkSession, folder: str) -> DataFrame:

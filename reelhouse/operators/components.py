@@ -7,7 +7,7 @@ its nodes and every node the smallest label of its hubs. Both steps are
 aggregations that combine map-side, so a hub with very many nodes costs one
 partial minimum per task rather than one task with all its nodes. Rounds
 repeat until no label changes, and the labels are checkpointed each round to
-keep the plan short.
+keep the plan short (written under the checkpoint root and read back).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import checkpoint_root
+from reelhouse.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -24,9 +24,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     nodes: ``node`` (string, unique); edges: ``node``, ``hub`` pairs.
     Returns ``node`` and ``component`` (the smallest ``node`` in its component).
     """
-    checkpoint_root(nodes.sparkSession)
-    links = edges.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    links = materialize(edges.select("node", "hub").distinct(), "component-links")
+    labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_rounds):
         hub_labels = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
         offered = links.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
@@ -37,8 +36,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                 F.least("label", F.coalesce("offer", "label")).alias("label"),
                 F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
             )
-            .checkpoint()
         )
+        updated = materialize(updated, "component-labels")
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("node", "label")
         if not changed:

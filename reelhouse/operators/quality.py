@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import calendar_day, empty_to_null
 from reelhouse.model import LENGTH_LIMITS, PRIMARY_KEYS, REQUIRED_COLUMNS, Star
+from reelhouse.operators import integrate
+from reelhouse.session import materialize
 
 
 def _as_text(column: str) -> F.Column:
@@ -107,25 +109,49 @@ def _rule(table: str, rule: str, violations: DataFrame, blocking: bool) -> DataF
 def star_constraint_report(integrated: Star, loaded: Star) -> DataFrame:
     """One row per (table_name, rule): violation counts and whether they block the load.
 
-    not_null and length block; primary_key and the two foreign keys are reported only.
+    not_null and length block; primary_key and the two foreign keys are reported
+    only. All four ratings rules read one summary of ratings per
+    (movie_id, rating_date), a single map-side combined aggregation. The
+    summary and the two dimensions are far smaller than ratings and feed
+    several rules each, so each is computed once and written under the
+    session's checkpoint folder, which also cuts their lineage.
     """
+    integrated = Star(
+        movies=materialize(integrated.movies, "report-movies"),
+        dates=materialize(integrated.dates, "report-dates"),
+        ratings=integrated.ratings,
+    )
+    loaded_movies = integrate.movies_load_projection(integrated.movies)
     parts = []
-    for table, columns in REQUIRED_COLUMNS.items():
+    for table in ("dates", "movies"):
+        columns = REQUIRED_COLUMNS[table]
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
         parts.append(_rule(table, "not_null", getattr(integrated, table).agg(F.count_if(any_null).alias("violations")), True))
     for table, key in PRIMARY_KEYS.items():
         dupes = getattr(integrated, table).groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
         parts.append(_rule(table, "primary_key", dupes, False))
-    orphans = orphan_rating_violations(integrated)
-    for rule, fk in (("foreign_key_movies", "movie_id"), ("foreign_key_dates", "rating_date")):
-        counted = orphans.where(F.col("foreign_key") == fk).agg(
-            F.coalesce(F.sum("ratings"), F.lit(0)).alias("violations")
-        )
-        parts.append(_rule("ratings", rule, counted, False))
-    for table in ("movies", "ratings"):
-        limits = [(c, n) for t, c, n in LENGTH_LIMITS if t == table]
-        too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in limits])
-        parts.append(_rule(table, "length", getattr(loaded, table).agg(F.count_if(too_long).alias("violations")), True))
+
+    ratings_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS["ratings"]])
+    ratings_limits = [(c, n) for t, c, n in LENGTH_LIMITS if t == "ratings"]
+    ratings_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in ratings_limits])
+    summary = loaded.ratings.groupBy("movie_id", "rating_date").agg(
+        F.count("*").alias("n"),
+        F.count_if(ratings_null).alias("nulls"),
+        F.count_if(ratings_long).alias("too_long"),
+    )
+    summary = materialize(summary, "report-ratings-summary")
+    parts.append(_rule("ratings", "not_null", summary.agg(F.coalesce(F.sum("nulls"), F.lit(0)).alias("violations")), True))
+    movie_ids = integrated.movies.select(F.col("id").alias("movie_id")).distinct()
+    no_movie = summary.join(movie_ids, "movie_id", "left_anti")
+    parts.append(_rule("ratings", "foreign_key_movies", no_movie.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), False))
+    days = integrated.dates.select(F.col("date").alias("rating_date")).distinct()
+    no_day = summary.join(days, "rating_date", "left_anti")
+    parts.append(_rule("ratings", "foreign_key_dates", no_day.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), False))
+
+    movie_limits = [(c, n) for t, c, n in LENGTH_LIMITS if t == "movies"]
+    movies_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in movie_limits])
+    parts.append(_rule("movies", "length", loaded_movies.agg(F.count_if(movies_long).alias("violations")), True))
+    parts.append(_rule("ratings", "length", summary.agg(F.coalesce(F.sum("too_long"), F.lit(0)).alias("violations")), True))
     return reduce(DataFrame.unionByName, parts)
 
 

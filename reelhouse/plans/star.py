@@ -95,3 +95,55 @@ def loaded_star(star: Star) -> Star:
 def star_from_landing(landing: Landing) -> Star:
     """Landing sources to the loaded star, lazily."""
     return loaded_star(integrated_star(conform_sources(landing)))
+
+
+class LazyStar:
+    """The star over landing sources, each table planned only when first used.
+
+    Behaves like :class:`Star` (``movies``, ``dates``, ``ratings``) but a query
+    that reads only ratings never plans the movie or date tables. With
+    ``loaded`` the tables are the load projections, else the integrated tables.
+    """
+
+    def __init__(self, landing: Landing, loaded: bool = True):
+        self.landing = landing
+        self.loaded = loaded
+        self._tables: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
+
+    @property
+    def movies(self) -> DataFrame:
+        def build() -> DataFrame:
+            movies = integrate.integrate_movies(
+                conform.catalog_movie_dimension(self.landing.titles),
+                conform.review_movie_dimension(self.landing.reviews),
+            )
+            return integrate.movies_load_projection(movies) if self.loaded else movies
+
+        return self._get("movies", build)
+
+    @property
+    def dates(self) -> DataFrame:
+        def build() -> DataFrame:
+            dates = integrate.integrate_dates(
+                conform.block_time_dimension(self.landing.block_record_fields()),
+                conform.review_time_dimension(self.landing.reviews),
+            )
+            return integrate.dates_load_projection(dates) if self.loaded else dates
+
+        return self._get("dates", build)
+
+    @property
+    def ratings(self) -> DataFrame:
+        def build() -> DataFrame:
+            ratings = integrate.integrate_ratings(
+                conform.block_rating_fact(self.landing.block_records()),
+                conform.review_rating_fact(self.landing.reviews),
+            )
+            return integrate.ratings_load_projection(ratings) if self.loaded else ratings
+
+        return self._get("ratings", build)
