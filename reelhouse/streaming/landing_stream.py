@@ -72,7 +72,7 @@ class LandingStream:
     out_root: str
     checkpoint: str
     lag_days: int = DEFAULT_LAG_DAYS
-    max_files_per_trigger: int = 32
+    max_files_per_trigger: int = 64
     lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET
 
     # Storage of per-batch outputs.
