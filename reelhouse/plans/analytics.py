@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.model import AMAZON, NETFLIX, PLATFORMS, Platform
 from reelhouse.operators.subqueries import not_in
+from reelhouse.session import materialize
 
 
 def _platform(name: str) -> Platform:
@@ -175,16 +176,37 @@ def top_rater_breadth(ratings: DataFrame, platform: Platform, k: int = 5) -> Dat
     )
 
 
-def _latest_day(ratings: DataFrame, platform: Platform):
-    return ratings.where(F.col("client_id").startswith(platform.client_prefix)).select(
-        F.max("rating_date")
-    ).scalar()
+def day_movie_summary(ratings: DataFrame) -> DataFrame:
+    """Per rating day and movie: rows, non-NULL ratings, their sum, and rows per platform.
+
+    Its size is bounded by days times movies, far below the rating count, and
+    both the choice of the latest day and the ranking read it, so it is
+    computed once and written under the checkpoint root rather than derived
+    from the ratings twice.
+    """
+    summary = ratings.groupBy("rating_date", "movie_id").agg(
+        F.count("*").alias("rows"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("rating_sum"),
+        *[
+            F.count_if(F.col("client_id").startswith(p.client_prefix)).alias(f"{p.client_prefix}_rows")
+            for p in PLATFORMS
+        ],
+    )
+    return materialize(summary, "day-movie-summary")
+
+
+def _latest_day(summary: DataFrame, platform: Platform):
+    return summary.where(F.col(f"{platform.client_prefix}_rows") > 0).select(F.max("rating_date")).scalar()
 
 
 def latest_day_volume(ratings: DataFrame, platform: Platform) -> DataFrame:
     """Rating rows of both platforms on the latest day that has a rating of ``platform``."""
-    day = _latest_day(ratings, platform)
-    return ratings.where(F.col("rating_date") == day).agg(F.count("*").alias("most_recent_evaluations"))
+    summary = day_movie_summary(ratings)
+    day = _latest_day(summary, platform)
+    return summary.where(F.col("rating_date") == day).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("most_recent_evaluations")
+    )
 
 
 def latest_day_best(ratings: DataFrame, movies: DataFrame, platform: Platform, k: int = 10) -> DataFrame:
@@ -192,10 +214,11 @@ def latest_day_best(ratings: DataFrame, movies: DataFrame, platform: Platform, k
 
     NULL means rank last and ties go to the smaller name.
     """
-    day = _latest_day(ratings, platform)
-    per_movie = ratings_per_movie(ratings.where(F.col("rating_date") == day))
+    summary = day_movie_summary(ratings)
+    day = _latest_day(summary, platform)
     per_name = (
-        per_movie.join(movies.select(F.col("id").alias("movie_id"), "name"), "movie_id")
+        summary.where(F.col("rating_date") == day)
+        .join(movies.select(F.col("id").alias("movie_id"), "name"), "movie_id")
         .groupBy("name")
         .agg(F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("mean"))
     )

@@ -207,10 +207,10 @@ class LandingStream:
             "watermark",
             F.date_sub(F.greatest("earlier_max", "prev_max"), self.lag_days),
         ).select("source_file", "watermark")
-        judged = reviews.join(F.broadcast(marks), "source_file", "left")
+        placed_reviews = reviews.join(F.broadcast(marks), "source_file", "left")
         is_late = F.coalesce(F.col("rating_date") < F.col("watermark"), F.lit(False))
-        accepted = judged.where(~is_late).drop("watermark")
-        late = judged.where(is_late).drop("watermark")
+        accepted = placed_reviews.where(~is_late).drop("watermark")
+        late = placed_reviews.where(is_late).drop("watermark")
         self._write(late, "late_reviews", batch_id)
 
         daily = accepted.groupBy("rating_date").agg(
