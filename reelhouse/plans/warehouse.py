@@ -155,23 +155,48 @@ def _blocking_violations(rows: DataFrame, table: str) -> dict[str, int]:
     return {k: v for k, v in counts.items() if v}
 
 
+# ratings is stored one folder per rating day, so a filter on the day (the
+# latest-day analyses) reads only that day's files.
+PARTITION_COLUMNS = {"ratings": "rating_date"}
+
+
+def _stored_order(table: str) -> list[str]:
+    """Column order on storage: partition column last."""
+    names = [f.name for f in TABLE_SCHEMAS[table].fields]
+    part = PARTITION_COLUMNS.get(table)
+    return [n for n in names if n != part] + ([part] if part else [])
+
+
 def create_tables(spark: SparkSession, root: str, database: str = "reelhouse") -> None:
     """Create the warehouse database and its three Parquet tables if absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, schema in TABLE_SCHEMAS.items():
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        types = {f.name: f.dataType.simpleString() for f in schema.fields}
+        columns = ", ".join(f"{name} {types[name]}" for name in _stored_order(table))
+        part = PARTITION_COLUMNS.get(table)
+        partitioning = f" PARTITIONED BY ({part})" if part else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet{partitioning} "
             f"LOCATION '{_join(root, table)}'"
         )
 
 
-def load_table(spark: SparkSession, table: str, rows: DataFrame, database: str = "reelhouse") -> DataFrame:
+def warehouse_table(spark: SparkSession, table: str, database: str = "reelhouse") -> DataFrame:
+    """A loaded warehouse table with its columns in schema order."""
+    return spark.table(f"{database}.{table}").select(*[f.name for f in TABLE_SCHEMAS[table].fields])
+
+
+def load_table(
+    spark: SparkSession, table: str, rows: DataFrame, database: str = "reelhouse", checked: bool = False
+) -> DataFrame:
     """Replace a warehouse table's contents with ``rows`` through a typed projection.
 
     For movies and ratings the load is refused (the table keeps its earlier
-    contents) when a required column is NULL or a value exceeds its limit.
-    Loading the same rows twice leaves the same table.
+    contents) when a required column is NULL or a value exceeds its limit;
+    ``checked`` skips that pass when the caller has already made it. Loading
+    the same rows twice leaves the same table. The partitioned ratings table
+    is written through a rebalance on the day, which adaptive execution splits
+    where one day is much larger than the rest.
     """
     projection = {
         "movies": integrate.movies_load_projection,
@@ -179,13 +204,17 @@ def load_table(spark: SparkSession, table: str, rows: DataFrame, database: str =
         "ratings": integrate.ratings_load_projection,
     }[table]
     typed = projection(rows)
-    if table in ("movies", "ratings"):
+    if table in ("movies", "ratings") and not checked:
         violations = _blocking_violations(typed, table)
         if violations:
             raise LoadRefused(f"{table}: load refused, violations {violations}")
-    typed.write.insertInto(f"{database}.{table}", overwrite=True)
+    stored = typed.select(*_stored_order(table))
+    part = PARTITION_COLUMNS.get(table)
+    if part:
+        stored = stored.hint("rebalance", part)
+    stored.write.insertInto(f"{database}.{table}", overwrite=True)
     spark.catalog.refreshTable(f"{database}.{table}")
-    return spark.table(f"{database}.{table}")
+    return warehouse_table(spark, table, database)
 
 
 def load_star(spark: SparkSession, star: Star, root: str, database: str = "reelhouse") -> Star:
@@ -197,9 +226,9 @@ def load_star(spark: SparkSession, star: Star, root: str, database: str = "reelh
         if violations:
             raise LoadRefused(f"{table}: load refused, violations {violations}")
     return Star(
-        movies=load_table(spark, "movies", star.movies, database),
+        movies=load_table(spark, "movies", star.movies, database, checked=True),
         dates=load_table(spark, "dates", star.dates, database),
-        ratings=load_table(spark, "ratings", star.ratings, database),
+        ratings=load_table(spark, "ratings", star.ratings, database, checked=True),
     )
 
 
@@ -210,7 +239,7 @@ def run_warehouse_sql(spark: SparkSession, query: str, database: str = "reelhous
     by Spark (``:name`` markers), never pasted into the text.
     """
     for table in STAR_TABLES:
-        spark.table(f"{database}.{table}").createOrReplaceTempView(table)
+        warehouse_table(spark, table, database).createOrReplaceTempView(table)
     return spark.sql(query, args=dict(args) if args else None)
 
 
