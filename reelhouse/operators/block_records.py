@@ -51,11 +51,15 @@ def fill_movie_ids(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PER_B
     """
     if lines_per_bucket < 1:
         raise ValueError("lines_per_bucket must be positive")
-    marked = (
-        lines.withColumn("text", strip_line_end("line"))
-        .withColumn("header_id", header_movie_id(F.col("text")))
-        .withColumn("is_header", F.col("header_id").isNotNull())
-        .withColumn("bucket", F.floor(F.col("line_no") / F.lit(lines_per_bucket)))
+    text = strip_line_end("line")
+    header_id = header_movie_id(text)
+    marked = lines.withColumns(
+        {
+            "text": text,
+            "header_id": header_id,
+            "is_header": header_id.isNotNull(),
+            "bucket": F.floor(F.col("line_no") / F.lit(lines_per_bucket)),
+        }
     )
     in_bucket = (
         Window.partitionBy("file_name", "bucket")
@@ -63,10 +67,9 @@ def fill_movie_ids(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PER_B
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = marked.withColumn("local_id", F.last("header_id", ignorenulls=True).over(in_bucket))
-    return (
-        local.join(bucket_carry(marked), ["file_name", "bucket"], "left")
-        .withColumn("movie_id", F.coalesce("local_id", "carry_id"))
-        .drop("header_id", "local_id", "carry_id", "bucket")
+    kept = [c for c in local.columns if c not in ("header_id", "local_id", "bucket")]
+    return local.join(bucket_carry(marked), ["file_name", "bucket"], "left").select(
+        *kept, F.coalesce("local_id", "carry_id").alias("movie_id")
     )
 
 
@@ -87,13 +90,14 @@ def bucket_carry(marked: DataFrame, buckets_per_group: int = DEFAULT_BUCKETS_PER
     buckets = marked.groupBy("file_name").agg(F.max("bucket").alias("last_bucket")).select(
         "file_name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_bucket").cast("long"))).alias("bucket")
     )
-    fine = buckets.join(last_in_bucket, ["file_name", "bucket"], "left").withColumn(
-        "bucket_group", F.floor(F.col("bucket") / F.lit(buckets_per_group))
-    )
     within = Window.partitionBy("file_name", "bucket_group").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    fine = fine.withColumn("carry_in_group", F.last("last_header", ignorenulls=True).over(within))
+    fine = (
+        buckets.join(last_in_bucket, ["file_name", "bucket"], "left")
+        .select("*", F.floor(F.col("bucket") / F.lit(buckets_per_group)).alias("bucket_group"))
+        .select("*", F.last("last_header", ignorenulls=True).over(within).alias("carry_in_group"))
+    )
     group_last = fine.where(F.col("last_header").isNotNull()).groupBy("file_name", "bucket_group").agg(
         F.max_by("last_header", "bucket").alias("group_last")
     )

@@ -16,14 +16,26 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import empty_to_null
 from reelhouse.model import REVIEW_COLUMNS
 
-LANDING_TABLES = ("block_lines", "title_catalog", "video_reviews", "file_arrivals")
+# Column layouts of the landing tables; reading with them skips schema inference.
+LANDING_SCHEMAS = {
+    "block_lines": "file_name string, line_no bigint, line string",
+    "title_catalog": "movie_id bigint, year int, title string",
+    "video_reviews": (
+        "review_id string, marketplace string, customer_id bigint, product_id string, "
+        "product_parent bigint, product_title string, product_category string, star_rating int, "
+        "helpful_votes int, total_votes int, vine string, verified_purchase string, "
+        "review_headline string, review_body string, review_date string, file_name string"
+    ),
+    "file_arrivals": "file_name string, feed string, landed_at timestamp",
+}
+LANDING_TABLES = tuple(LANDING_SCHEMAS)
 
 
 def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One landing table from ``folder`` (``<folder>/<table>.parquet``)."""
-    if table not in LANDING_TABLES:
+    if table not in LANDING_SCHEMAS:
         raise ValueError(f"unknown landing table {table!r}")
-    return spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+    return spark.read.schema(LANDING_SCHEMAS[table]).parquet(os.path.join(folder, f"{table}.parquet"))
 
 
 def catalog_rows(title_catalog: DataFrame) -> DataFrame:
