@@ -50,6 +50,10 @@ STATE_SCHEMAS = {
     "dates": "date date",
     "ratings": ROW_SCHEMA,
     "late_reviews": ROW_SCHEMA,
+    "reviews": (
+        "source_file string, customer_id string, product_id string, product_title string, "
+        "star_rating int, review_date string"
+    ),
 }
 
 DEFAULT_LAG_DAYS = 120
@@ -120,7 +124,8 @@ class LandingStream:
             parts.append(block_file_rows(spark, self.block_folder, block_names, self.lines_per_bucket))
         reviews = None
         if review_names:
-            reviews = review_file_reviews(spark, self.review_folder, review_names)
+            # Parsed once per batch; the rating rows and both dimensions read this copy.
+            reviews = self._write(review_file_reviews(spark, self.review_folder, review_names), "reviews", batch_id)
             parts.append(review_file_rows(reviews))
         rows = spark.createDataFrame([], ROW_SCHEMA)
         for part in parts:
