@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.model import NETFLIX
+from reelhouse.operators.ordering import global_positions
+from reelhouse.session import materialize
 
 HOLDOUT_START = dt.date(2006, 10, 1)
 WHOLE_STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
@@ -118,9 +120,9 @@ def recommend_unrated(model: EffectsModel, ratings: DataFrame, movies: DataFrame
     the whole catalog.
     """
     mu = model.mean.select("mu").scalar()
-    order = Window.orderBy(F.col("movie_effect").desc(), F.col("movie_id"))
-    # One row per modelled movie; the catalog bounds this single ordered pass.
-    ranked = model.movies.withColumn("position", F.row_number().over(order))
+    ranked = materialize(
+        global_positions(model.movies, [F.col("movie_effect").desc(), F.col("movie_id")]), "movie-positions"
+    )
     catalog_size = ranked.select(F.max("position")).scalar()
     rated = (
         ratings.select("client_id", "movie_id")
