@@ -285,3 +285,32 @@ def build_star_schema(
 def read_star(spark: SparkSession, root: str) -> Star:
     """The three tables published or loaded under ``root``."""
     return Star(*(spark.read.parquet(os.path.join(root, t)) for t in STAR_TABLES))
+
+
+def append_staged_files(spark: SparkSession, table: str, stage_path: str, target_path: str, checkpoint: str) -> DataFrame:
+    """Append-mode load: every staged Parquet file enters ``target_path`` exactly once.
+
+    A file stream over the stage folder, run until the files present now are
+    done, writes through Spark's file sink; the sink's log and the checkpoint
+    make a repeated load add nothing and a later load add only new files. Keep
+    one load mode per target: the file sink's log hides files written by
+    batch jobs, so an append target is never also loaded by overwrite.
+    """
+    projection = {
+        "movies": integrate.movies_load_projection,
+        "dates": integrate.dates_load_projection,
+        "ratings": integrate.ratings_load_projection,
+    }[table]
+    stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(stage_path)
+    query = (
+        projection(stream)
+        .writeStream.format("parquet")
+        .option("path", target_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.parquet(target_path)

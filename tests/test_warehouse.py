@@ -76,3 +76,15 @@ def test_title_csv_keeps_commas(spark, tmp_path):
     )
     got = sorted(tuple(r) for r in read_title_csv(spark, str(tmp_path / "movie_titles.csv")).collect())
     assert got == [("1", 2003, "Salt, Smoke and Rain"), ("2", None, '"Quoted" Title'), ("3", 1999, "  Spaced\tTitle")]
+
+
+def test_append_load_takes_each_staged_file_once(spark, tmp_out):
+    star = jobs._integrated(spark, landing_folder("odd"))
+    stage, target, checkpoint = (os.path.join(tmp_out, p) for p in ("stage", "target", "checkpoint"))
+    star.dates.write.parquet(stage)
+    first = warehouse.append_staged_files(spark, "dates", stage, target, checkpoint).count()
+    again = warehouse.append_staged_files(spark, "dates", stage, target, checkpoint).count()
+    assert first == again == star.dates.count()
+    star.dates.limit(5).write.mode("append").parquet(stage)
+    third = warehouse.append_staged_files(spark, "dates", stage, target, checkpoint).count()
+    assert third == first + 5
