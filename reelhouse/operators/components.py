@@ -1,13 +1,10 @@
-"""Connected components of a bipartite node-to-hub graph.
-
-Nodes that share a hub (a matching key) are linked, so the components of the
-node graph are those of the bipartite graph between nodes and hubs. Every node
-starts with its own label; each round, every hub takes the smallest label of
-its nodes and every node the smallest label of its hubs. Both steps are
-aggregations that combine map-side, so a hub with very many nodes costs one
-partial minimum per task rather than one task with all its nodes. Rounds
-repeat until no label changes, and the labels are checkpointed each round to
-keep the plan short (written under the checkpoint root and read back).
+"""Connected components by star contraction.
+
+Each round hangs every node on the smallest node it can see, first from above and
+then from below, which halves long paths. The links end up as one star per component,
+centred on its smallest node. A chain of n links takes about log n rounds, and rounds
+repeat until nothing changes. A node with very many neighbours costs one partial
+minimum per task, not one task with all its neighbours.
 """
 
 from __future__ import annotations
@@ -15,31 +12,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import materialize
+from reelhouse.session import discard, materialize
+
+
+def component_members(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (the smallest node reachable) of every linked node.
+
+    links: two columns of one orderable type; links with a NULL end or to the node itself are ignored.
+    """
+    a, b = links.columns
+    edges = materialize(
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(),
+        "component-links",
+    )
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        contracted = materialize(_contract(edges), "component-links")
+        discard(edges)
+        edges = contracted
+    centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(centres)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    seen = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
+        edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    smallest = seen.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    above = seen.where(F.col("other") > F.col("node")).join(smallest, "node")
+    above = above.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+    lowest = above.groupBy("high").agg(F.min("low").alias("least"))
+    below = above.join(lowest, "high").where(F.col("low") > F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return below.union(lowest.select("high", F.col("least").alias("low"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node key of each node's component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node key of each node's component, where nodes sharing a hub are linked.
 
-    nodes: ``node`` (string, unique); edges: ``node``, ``hub`` pairs.
+    nodes: ``node`` (unique); edges: ``node``, ``hub`` pairs.
     Returns ``node`` and ``component`` (the smallest ``node`` in its component).
     """
-    links = materialize(edges.select("node", "hub").distinct(), "component-links")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        hub_labels = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        offered = links.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-            )
-        )
-        updated = materialize(updated, "component-labels")
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("node", "label")
-        if not changed:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("hub").agg(F.min("node").alias("first"))
+    members = component_members(edges.join(first, "hub").select("node", "first"))
+    return nodes.join(members, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,9 @@ DEFAULT_CONF = {
 }
 
 
+_written_here: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "reelhouse",
@@ -41,17 +45,18 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the session has none (a local test session), a fresh folder is made
-    and set, so that later calls agree.
+    A session without the setting gets a fresh folder, but only if it runs in one
+    local process. On a cluster a machine's own folder is invisible to the others,
+    so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reelhouse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -60,13 +65,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
     Cuts the lineage like ``checkpoint()`` but computes the input only once,
     and the folder is on the shared storage the cluster names, so a lost
-    executor never forces recomputation from raw input.
+    executor never forces recomputation from raw input. ``discard`` removes it
+    when nothing reads it any more.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression=compression)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written_here[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Remove what ``materialize`` wrote for these DataFrames in this run; others are left alone."""
+    for df in stored:
+        path = _written_here.pop(df, None)
+        if path:
+            jvm = df.sparkSession._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
