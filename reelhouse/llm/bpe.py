@@ -17,6 +17,7 @@ the automaton has no arc. Decoding emits the labels of the arcs.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import unicodedata
 from collections.abc import Iterator
@@ -29,8 +30,11 @@ from pyspark.sql import DataFrame
 
 #: Marks the end of a word inside the automaton; no token label holds a line break.
 END = "\n"
-KEPT_ARCS = 4_000_000
-KEPT_RUNS = 500_000
+KEPT_ARCS = 1_000_000
+#: Letters that are looked at together to find the tokens which start at a place.
+OPENING = 5
+KEPT_OPENINGS = 200_000
+KEPT_RUNS = 350_000
 #: Longer runs without white space are encoded each time and not kept.
 KEPT_LENGTH = 48
 
@@ -47,10 +51,14 @@ class PairAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         self.ids = vocabulary
-        #: By first three letters: the length of the longest token that starts so.
-        self.reach: dict[str, int] = {}
+        #: By first letters: the lengths of the longer tokens that start so, longest first.
+        longer: dict[str, set[int]] = {}
         for label in vocabulary:
-            self.reach[label[:3]] = max(len(label), self.reach.get(label[:3], 2))
+            if len(label) > OPENING:
+                longer.setdefault(label[:OPENING], set()).add(len(label))
+        self.longer = {start: sorted(found, reverse=True) for start, found in longer.items()}
+        #: By next letters: (length, token) of all tokens that can be read there, longest first.
+        self.openings: dict[str, list[tuple[int, int | None]]] = {}
         #: By token: when its gadget was added, and its two parts.
         self.added = dict.fromkeys(vocabulary.values(), 0)
         self.parts: dict[int, tuple[int, int]] = {}
@@ -60,11 +68,11 @@ class PairAutomaton:
             self.cut.setdefault((left, right), step)
             if whole not in self.parts:
                 self.parts[whole], self.added[whole] = (left, right), step
-        self.arcs: dict[int, bool] = {}
+        self.arcs: dict[tuple[int, int], bool] = {}
 
     def follows(self, state: int, token: int) -> bool:
         """Whether ``token`` can be read right after ``state``."""
-        key = state << 32 | token
+        key = state, token
         known = self.arcs.get(key)
         if known is None:
             if len(self.arcs) >= KEPT_ARCS:
@@ -86,24 +94,35 @@ class PairAutomaton:
             else:
                 step, state = made_state - 1, self.parts[state][1]
 
+    def _open(self, letters: str) -> list[tuple[int, int | None]]:
+        """Tokens that start with these letters, or that they start with; the former have to be looked up."""
+        found: list[tuple[int, int | None]] = [(n, None) for n in self.longer.get(letters, ())]
+        found += [(n, self.ids[letters[:n]]) for n in range(len(letters), 0, -1) if letters[:n] in self.ids]
+        if len(self.openings) >= KEPT_OPENINGS:
+            self.openings.clear()
+        self.openings[letters] = found
+        return found
+
     def encode_word(self, word: str) -> list[int]:
         """Tokens of one pre-split word, whose last letter carries END."""
-        ids, arcs, reach, size = self.ids, self.arcs, self.reach, len(word)
+        arcs, openings, size = self.arcs, self.openings, len(word)
         tokens: list[int] = []
         starts: list[int] = []
         at, state, upto = 0, -1, size
         while at < size:
-            end = min(at + reach.get(word[at : at + 3], 2), upto)
-            while end > at:
-                token = ids.get(word[at:end])
-                if token is not None:
-                    if state < 0:
-                        break
-                    open_arc = arcs.get(state << 32 | token)
+            end = 0
+            letters = word[at : at + OPENING]
+            for length, token in openings.get(letters) or self._open(letters):
+                if at + length <= upto:
+                    if token is None:
+                        token = self.ids.get(word[at : at + length])
+                        if token is None:
+                            continue
+                    open_arc = True if state < 0 else arcs.get((state, token))
                     if self.follows(state, token) if open_arc is None else open_arc:
+                        end = at + length
                         break
-                end -= 1
-            if end > at:
+            if end:
                 tokens.append(token)
                 starts.append(at)
                 at, state, upto = end, token, size
@@ -142,11 +161,15 @@ class WordCodec(dict):
         self.labels = [labels.get(i, "") for i in range(max(labels) + 1)]
         self.find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.find_words = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        if self.find_words("ab,") != ["ab", ","]:
+            raise ValueError("expected a pattern that splits letters from signs")
+        self.special_start = os.path.commonprefix(list(self.special))
         self.letters = byte_labels()
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.labels))]
         self.words: dict[str, bytes] = {}
 
     def __missing__(self, run: str) -> bytes:
-        if any(map(run.__contains__, self.special)):
+        if self.special and self.special_start in run:
             ids, at = [], 0
             for m in self.find_special.finditer(run):
                 ids += [self._plain(run[at : m.start()]), self.special[m[0]].to_bytes(4, "little")]
@@ -161,22 +184,25 @@ class WordCodec(dict):
         return encoded
 
     def _plain(self, part: str) -> bytes:
-        if part.isascii():
-            part = part.lower()
-            if part.isalpha():
-                return self._word(part)
-        else:
+        if not part.isascii():
             part = unicodedata.normalize("NFC", part)
             # Letter by letter: a final sigma stays a plain one.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
+        else:
+            part = part.lower()
+        if part.isalpha():
+            return self._word(part)
+        # Most other runs are a word and one sign.
+        word, sign = part[:-1], part[-1:]
+        if word.isalpha() and sign in ",.!?:;":
+            return self._word(word) + self._word(sign)
         return b"".join(map(self._word, self.find_words(part)))
 
     def _word(self, word: str) -> bytes:
         encoded = self.words.get(word)
         if encoded is None:
             spelled = word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode()))
-            tokens = self.automaton.encode_word(spelled + END)
-            encoded = struct.pack(f"<{len(tokens)}I", *tokens)
+            encoded = b"".join([self.packed[t] for t in self.automaton.encode_word(spelled + END)])
             if len(word) <= KEPT_LENGTH:
                 if len(self.words) >= KEPT_RUNS:
                     self.words.clear()
