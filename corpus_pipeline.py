@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import exact_dedup, near_dedup, packing, quality, toxicity
 from reelhouse.llm.jobs import table, word_tokenizer
+from reelhouse.operators.membership import split_by_membership
 from reelhouse.session import materialize
 
 
@@ -54,13 +55,13 @@ STAGES = [
 def _kept(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """Rows of ``docs`` that a decision per row (``doc_id``, ``kept``) keeps; of rows that repeat id and text, one."""
     by_id = materialize(decided.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")), "decisions")
-    gone = by_id.where("NOT kept").select(F.col("doc_id").alias("gone_id"))
-    left = docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
-    repeated = by_id.where("kept AND rows > 1").select(F.col("doc_id").alias("repeated_id"))
-    if repeated.isEmpty():
-        return left
-    same = left["doc_id"].eqNullSafe(repeated["repeated_id"])
-    return left.join(repeated, same, "left_anti").union(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    changed = by_id.where("NOT kept OR rows > 1")
+    # Most rows are not concerned and stay where they are.
+    concerned, rest = split_by_membership(docs, "doc_id", changed.select("doc_id"))
+    other = changed.select(F.col("doc_id").alias("changed_id"), "kept")
+    concerned = concerned.join(other, concerned["doc_id"].eqNullSafe(other["changed_id"]), "left").where("kept IS NULL OR kept")
+    once = concerned.where("kept").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return rest.union(concerned.where("kept IS NULL").select(docs.columns)).union(once)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.membership import split_by_membership
 from reelhouse.session import discard, materialize
 
 #: Deleted before texts are compared.
@@ -165,8 +166,8 @@ def _mixed_groups(source: DataFrame, repeated: DataFrame, moduli, weights: np.nd
                     names=["n_bytes", "print", "chunk", "bytes"],
                 )
 
-    ids = repeated.select(F.col("id").alias("repeated_id")).distinct()
-    texts = source.join(ids, source["id"].eqNullSafe(ids["repeated_id"]), "left_semi").select("text")
-    pieces = texts.mapInArrow(chunks, "n_bytes long, print binary, chunk long, bytes binary")
+    # A few others may come along; they are equal to themselves.
+    texts, _ = split_by_membership(source, "id", repeated.select("id"))
+    pieces = texts.select("text").mapInArrow(chunks, "n_bytes long, print binary, chunk long, bytes binary")
     extremes = pieces.groupBy("n_bytes", "print", "chunk").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
     return extremes.where("low != high").select("n_bytes", "print").distinct()

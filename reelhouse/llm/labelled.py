@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents taken of each class, and the longest text taken, in characters.
-DOCUMENTS_PER_CLASS = 4000
-LONGEST_TEXT = 100_000
+DOCUMENTS_PER_CLASS = 2000
+LONGEST_TEXT = 20_000
 
 
 def held_out(doc_id):

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelhouse.operators.components import component_members
+from reelhouse.operators.membership import split_by_membership
 from reelhouse.session import discard, materialize
 
 COORDINATES = 64
@@ -201,9 +202,8 @@ def _confirmed_links(source: DataFrame, nodes: DataFrame, lists: DataFrame, shin
                 yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["node", "first"])
 
     wanted = lists.select("node").distinct().join(nodes.select("node", "id", "print"), "node")
-    ids = wanted.select(F.col("id").alias("wanted_id")).distinct()
-    texts = source.join(ids, source["id"].eqNullSafe(ids["wanted_id"]), "left_semi").select("text")
-    sets = texts.mapInArrow(sets_of, "print binary, shingles binary").join(wanted.select("node", "print"), "print")
+    texts, _ = split_by_membership(source, "id", wanted.select("id"))
+    sets = texts.select("text").mapInArrow(sets_of, "print binary, shingles binary").join(wanted.select("node", "print"), "print")
     sets = materialize(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingle-sets")
     own = F.expr("pmod(xxhash64(node), blocks)")
     pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
