@@ -25,6 +25,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.session import materialize
+
 RECORDS, INDEX = "archive/data.warc", "indexes/index.txt"
 #: Records are read in tasks of about this many bytes.
 READ_BLOCK = 16 << 20
@@ -122,8 +124,9 @@ def write_archives(
     source = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     source = source.withColumn("digest", F.sha2("payload", 256))
     first = source.where(F.octet_length("payload") >= revisit_from).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("pages"))
-    # Only payloads that occur again: this side is small where few pages are alike.
-    marked = source.join(first.where("pages > 1").select("digest", "first"), "digest", "left")
+    # Only payloads that occur again. Stored, so that Spark knows its size and moves no pages for a small one.
+    again = materialize(first.where("pages > 1").select("digest", "first"), "repeated-payloads")
+    marked = source.join(again, "digest", "left")
     marked = marked.select("id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first")), F.col("first")).alias("first"))
 
     def packages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
