@@ -7,13 +7,15 @@ star schema lazily and returns the lazy result DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX
 from reelhouse.operators import conform, quality
 from reelhouse.plans import activity, analytics, recommend, reviews, similarity, sketches, titles, warehouse
 from reelhouse.plans.star import LazyStar, landing_from_tables
-from reelhouse.session import scratch_path
+from reelhouse.session import materialize, scratch_path
 from reelhouse.sources.landing import read_landing
 
 
@@ -68,7 +70,15 @@ def dedup_video_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.dedup_reviews(read_landing(spark, folder, "video_reviews"))
 
 
-# Constraint checks and quarantines.
+# Constraint checks and quarantines. Reports and quarantines are tables under ``root``, replaced by the next run.
+
+
+def _written(rows: DataFrame, root: str | None, name: str) -> DataFrame:
+    if not root:
+        return materialize(rows, name)
+    location = f"{root.rstrip('/')}/{name}"
+    rows.write.mode("overwrite").parquet(location)
+    return rows.sparkSession.read.parquet(location)
 
 
 def required_column_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,16 +97,18 @@ def string_length_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.string_length_violations(_star(spark, folder))
 
 
-def star_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.star_constraint_report(_integrated(spark, folder), _star(spark, folder))
+def star_constraint_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return _written(quality.star_constraint_report(_integrated(spark, folder), _star(spark, folder)), root, "star-constraint-report")
 
 
-def malformed_block_records(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.malformed_block_records(landing_from_tables(spark, folder).block_records())
+def malformed_block_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Records that cannot be loaded, written to a quarantine table."""
+    return _written(quality.malformed_block_records(landing_from_tables(spark, folder).block_records()), root, "malformed-block-records")
 
 
-def review_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.review_row_quarantine(read_landing(spark, folder, "video_reviews"))
+def review_row_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Review rows that cannot be loaded, written to a quarantine table."""
+    return _written(quality.review_row_quarantine(read_landing(spark, folder, "video_reviews")), root, "review-row-quarantine")
 
 
 # Review exports and landing log.
@@ -242,19 +254,19 @@ def most_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_amazon_raters(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_raters(_star(spark, folder).ratings, AMAZON)
+    return analytics.top_raters(_star(spark, folder).ratings_of(AMAZON), AMAZON)
 
 
 def top_netflix_raters(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_raters(_star(spark, folder).ratings, NETFLIX)
+    return analytics.top_raters(_star(spark, folder).ratings_of(NETFLIX), NETFLIX)
 
 
 def top_amazon_rater_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_rater_breadth(_star(spark, folder).ratings, AMAZON)
+    return analytics.top_rater_breadth(_star(spark, folder).ratings_of(AMAZON), AMAZON)
 
 
 def top_netflix_rater_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_rater_breadth(_star(spark, folder).ratings, NETFLIX)
+    return analytics.top_rater_breadth(_star(spark, folder).ratings_of(NETFLIX), NETFLIX)
 
 
 def amazon_latest_day_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,11 +304,9 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root or scratch_path(spark, name)
 
 
-def _database(location: str, root: str | None) -> str:
-    """The warehouse database: fixed for a given root, unique for a fresh scratch location."""
-    if root:
-        return "reelhouse"
-    return "reelhouse_" + location.rstrip("/").rsplit("-", 1)[-1]
+def _database(location: str) -> str:
+    """The warehouse database of a root; every root has its own."""
+    return "reelhouse_" + hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:12]
 
 
 def publish_star_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -306,17 +316,15 @@ def publish_star_tables(spark: SparkSession, folder: str, root: str | None = Non
 def register_stage_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     location = _root(spark, root, "published")
     warehouse.publish_star_tables(spark, _integrated(spark, folder), location)
-    return warehouse.register_stage_tables(spark, location, _database(location, root))
+    return warehouse.register_stage_tables(spark, location, _database(location))
 
 
 def _load(spark: SparkSession, folder: str, table: str, root: str | None) -> DataFrame:
     location = _root(spark, root, "warehouse")
-    published = _root(spark, None, "published")
-    warehouse.publish_star_tables(spark, _integrated(spark, folder), published)
-    staged = warehouse.read_star(spark, published)
-    database = _database(location, root)
+    staged = materialize(getattr(_integrated(spark, folder), table), f"staged-{table}")
+    database = _database(location)
     warehouse.create_tables(spark, location, database)
-    return warehouse.load_table(spark, table, getattr(staged, table), database)
+    return warehouse.load_table(spark, table, staged, database)
 
 
 def load_dates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -339,7 +347,7 @@ DEFAULT_WAREHOUSE_SQL = (
 
 def run_warehouse_sql(spark: SparkSession, folder: str, query: str = DEFAULT_WAREHOUSE_SQL, root: str | None = None) -> DataFrame:
     location = _root(spark, root, "warehouse")
-    database = _database(location, root)
+    database = _database(location)
     warehouse.load_star(spark, _integrated(spark, folder), location, database)
     return warehouse.run_warehouse_sql(spark, query, database)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.model import Star
+from reelhouse.model import NETFLIX, Platform, Star
 from reelhouse.operators import conform, integrate
 from reelhouse.operators.block_records import DEFAULT_LINES_PER_BUCKET, parse_block_lines, record_lines
 from reelhouse.sources.landing import catalog_rows, read_landing, review_rows
@@ -137,6 +137,15 @@ class LazyStar:
 
         return self._get("dates", build)
 
+    def ratings_of(self, platform: Platform) -> DataFrame:
+        """Ratings by one platform's clients, read from that platform's feed alone."""
+        if platform == NETFLIX:
+            fact = conform.block_rating_fact(self.landing.block_records())
+        else:
+            fact = conform.review_rating_fact(self.landing.reviews)
+        ratings = integrate.integrate_ratings(fact)
+        return integrate.ratings_load_projection(ratings) if self.loaded else ratings
+
     @property
     def ratings(self) -> DataFrame:
         def build() -> DataFrame:

@@ -130,6 +130,8 @@ def register_stage_tables(spark: SparkSession, root: str, database: str | None =
             f"CREATE TABLE IF NOT EXISTS {stage} USING parquet LOCATION '{location}' "
             f"COMMENT '{STAGE_COMMENTS[table]}'"
         )
+        # The folder may have been published again since this session last read it.
+        spark.catalog.refreshTable(stage)
         listings.append(
             spark.table(stage)
             .groupBy(F.col("_metadata.file_path").alias("file_path"))
@@ -168,7 +170,10 @@ def _stored_order(table: str) -> list[str]:
 
 
 def create_tables(spark: SparkSession, root: str, database: str = "reelhouse") -> None:
-    """Create the warehouse database and its three Parquet tables if absent."""
+    """Create the warehouse database and its three Parquet tables if absent.
+
+    Refuses a database whose tables lie under another root, as a load would replace those.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, schema in TABLE_SCHEMAS.items():
         types = {f.name: f.dataType.simpleString() for f in schema.fields}
@@ -179,6 +184,10 @@ def create_tables(spark: SparkSession, root: str, database: str = "reelhouse") -
             f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet{partitioning} "
             f"LOCATION '{_join(root, table)}'"
         )
+        there = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first().data_type
+        plain = lambda location: spark._jvm.org.apache.hadoop.fs.Path(location).toUri().getPath()
+        if plain(there) != plain(_join(root, table)):
+            raise LoadRefused(f"{database}.{table} lies in {there}, not under {root}")
 
 
 def warehouse_table(spark: SparkSession, table: str, database: str = "reelhouse") -> DataFrame:
@@ -212,7 +221,13 @@ def load_table(
     part = PARTITION_COLUMNS.get(table)
     if part:
         stored = stored.hint("rebalance", part)
-    stored.write.insertInto(f"{database}.{table}", overwrite=True)
+    # Days that the new rows lack must go too, so the session's own overwrite mode is set aside.
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        stored.write.insertInto(f"{database}.{table}", overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     spark.catalog.refreshTable(f"{database}.{table}")
     return warehouse_table(spark, table, database)
 
@@ -245,6 +260,9 @@ def run_warehouse_sql(spark: SparkSession, query: str, database: str = "reelhous
 
 # The whole batch job.
 
+#: By default a file stream skips files a week older than the newest one.
+ANY_AGE = "36500d"
+
 
 def build_star_schema(
     spark: SparkSession,
@@ -301,7 +319,7 @@ def append_staged_files(spark: SparkSession, table: str, stage_path: str, target
         "dates": integrate.dates_load_projection,
         "ratings": integrate.ratings_load_projection,
     }[table]
-    stream = spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(stage_path)
+    stream = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", ANY_AGE).parquet(stage_path)
     query = (
         projection(stream)
         .writeStream.format("parquet")

@@ -262,6 +262,8 @@ class LandingStream:
         stream = (
             self.spark.readStream.schema(LOG_SCHEMA)
             .option("maxFilesPerTrigger", self.max_files_per_trigger)
+            # By default files a week older than the newest one are skipped.
+            .option("maxFileAge", "36500d")
             .parquet(self.log_path)
         )
         query = (
