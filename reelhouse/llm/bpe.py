@@ -30,11 +30,11 @@ from pyspark.sql import DataFrame
 
 #: Marks the end of a word inside the automaton; no token label holds a line break.
 END = "\n"
-KEPT_ARCS = 1_000_000
+KEPT_ARCS = 300_000
 #: Letters that are looked at together to find the tokens which start at a place.
 OPENING = 5
-KEPT_OPENINGS = 200_000
-KEPT_RUNS = 350_000
+KEPT_OPENINGS = 100_000
+KEPT_RUNS = 250_000
 #: Longer runs without white space are encoded each time and not kept.
 KEPT_LENGTH = 48
 
@@ -56,6 +56,7 @@ class PairAutomaton:
         for label in vocabulary:
             if len(label) > OPENING:
                 longer.setdefault(label[:OPENING], set()).add(len(label))
+        self.sized = {token: (len(label), token) for label, token in vocabulary.items()}
         self.longer = {start: sorted(found, reverse=True) for start, found in longer.items()}
         #: By next letters: (length, token) of all tokens that can be read there, longest first.
         self.openings: dict[str, list[tuple[int, int | None]]] = {}
@@ -97,7 +98,7 @@ class PairAutomaton:
     def _open(self, letters: str) -> list[tuple[int, int | None]]:
         """Tokens that start with these letters, or that they start with; the former have to be looked up."""
         found: list[tuple[int, int | None]] = [(n, None) for n in self.longer.get(letters, ())]
-        found += [(n, self.ids[letters[:n]]) for n in range(len(letters), 0, -1) if letters[:n] in self.ids]
+        found += [self.sized[self.ids[letters[:n]]] for n in range(len(letters), 0, -1) if letters[:n] in self.ids]
         if len(self.openings) >= KEPT_OPENINGS:
             self.openings.clear()
         self.openings[letters] = found

@@ -20,7 +20,12 @@ URL_RULES = (
 )
 
 
+#: Rows that Python workers get at once. Documents can be long, and Spark's default of 10,000 costs memory.
+ROWS_AT_ONCE = "1000"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

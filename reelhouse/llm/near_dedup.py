@@ -35,7 +35,7 @@ from reelhouse.session import discard, materialize
 
 COORDINATES = 64
 #: Members and shingles of a block of a long posting list.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 BLOCK_SHINGLES = 1_000_000
 MULTIPLIERS = np.random.default_rng(20210).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)

@@ -34,7 +34,7 @@ AGAIN = FREQUENT + SHAPES * BUCKETS
 TOKENS = AGAIN + 1
 #: Neighbours on either side.
 REACH = 2
-KEPT_TOKENS = 400_000
+KEPT_TOKENS = 150_000
 
 
 def shape(token: str) -> int:

@@ -49,7 +49,7 @@ REPORTING = frozenset(
 )
 #: Log odds against toxicity that the uses of a shared stem have to outweigh.
 PRIOR = 2.0
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 
 @dataclass
