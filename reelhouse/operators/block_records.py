@@ -11,8 +11,8 @@ into buckets of ``lines_per_bucket`` consecutive line numbers:
 
 1. one shuffle groups lines by ``(file, bucket)`` and forward-fills inside each
    bucket, a window whose groups are bounded by the bucket size;
-2. each bucket is reduced to its last header, an aggregation over header
-   lines only that gives a table with one row per bucket;
+2. each bucket is reduced to its last header, one aggregation with map-side
+   combining that gives a table with one row per bucket;
 3. over that small table, per file and in bucket order, the last header of the
    preceding buckets is the carry into a bucket;
 4. the carry is joined back by ``(file, bucket)`` and fills what the bucket
@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import empty_to_null, plain_decimal, strip_line_end
 
 DEFAULT_LINES_PER_BUCKET = 1 << 16
-DEFAULT_BUCKETS_PER_GROUP = 1 << 10
 
 
 def header_movie_id(text: Column) -> Column:
@@ -73,41 +72,17 @@ def fill_movie_ids(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PER_B
     )
 
 
-def bucket_carry(marked: DataFrame, buckets_per_group: int = DEFAULT_BUCKETS_PER_GROUP) -> DataFrame:
-    """Per (file, bucket): the last header id of all earlier buckets of the file.
+def bucket_carry(marked: DataFrame) -> DataFrame:
+    """Per (file, bucket) that holds lines: the last header id of all earlier buckets of the file.
 
-    Built from hash aggregations with map-side combining (the last header of
-    each bucket, over header lines only, and the last bucket of each file), so
-    no record line is sorted here. The carry is resolved in two levels so that
-    no window holds more than ``buckets_per_group`` rows or one row per group of
-    buckets: first within groups of consecutive buckets, then across groups.
+    No record line is sorted here. The running window sees one small row per bucket, so even a
+    file of a billion lines gives it 16,000 rows, and its memory does not grow with them.
     """
-    last_in_bucket = (
-        marked.where(F.col("is_header"))
-        .groupBy("file_name", "bucket")
-        .agg(F.max_by("header_id", "line_no").alias("last_header"))
-    )
-    buckets = marked.groupBy("file_name").agg(F.max("bucket").alias("last_bucket")).select(
-        "file_name", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_bucket").cast("long"))).alias("bucket")
-    )
-    within = Window.partitionBy("file_name", "bucket_group").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    fine = (
-        buckets.join(last_in_bucket, ["file_name", "bucket"], "left")
-        .select("*", F.floor(F.col("bucket") / F.lit(buckets_per_group)).alias("bucket_group"))
-        .select("*", F.last("last_header", ignorenulls=True).over(within).alias("carry_in_group"))
-    )
-    group_last = fine.where(F.col("last_header").isNotNull()).groupBy("file_name", "bucket_group").agg(
-        F.max_by("last_header", "bucket").alias("group_last")
-    )
-    groups = fine.select("file_name", "bucket_group").distinct()
-    across = Window.partitionBy("file_name").orderBy("bucket_group").rowsBetween(Window.unboundedPreceding, -1)
-    group_carry = groups.join(group_last, ["file_name", "bucket_group"], "left").select(
-        "file_name", "bucket_group", F.last("group_last", ignorenulls=True).over(across).alias("carry_from_groups")
-    )
-    return fine.join(group_carry, ["file_name", "bucket_group"], "left").select(
-        "file_name", "bucket", F.coalesce("carry_in_group", "carry_from_groups").alias("carry_id")
+    header_line = F.when(F.col("is_header"), F.col("line_no"))
+    last_headers = marked.groupBy("file_name", "bucket").agg(F.max_by("header_id", header_line).alias("last_header"))
+    earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return last_headers.select(
+        "file_name", "bucket", F.last("last_header", ignorenulls=True).over(earlier).alias("carry_id")
     )
 
 

@@ -202,19 +202,23 @@ def _latest_day(summary: DataFrame, platform: Platform):
 
 def latest_day_volume(ratings: DataFrame, platform: Platform) -> DataFrame:
     """Rating rows of both platforms on the latest day that has a rating of ``platform``."""
-    summary = day_movie_summary(ratings)
-    day = _latest_day(summary, platform)
-    return summary.where(F.col("rating_date") == day).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("most_recent_evaluations")
+    own = F.col("client_id").startswith(platform.client_prefix)
+    per_day = ratings.groupBy("rating_date").agg(F.count("*").alias("rows"), F.bool_or(own).alias("own"))
+    return per_day.where("own").agg(
+        F.coalesce(F.max_by("rows", "rating_date"), F.lit(0)).alias("most_recent_evaluations")
     )
 
 
 def latest_day_best(ratings: DataFrame, movies: DataFrame, platform: Platform, k: int = 10) -> DataFrame:
-    """Titles with the best mean rating on that day, ratings of both platforms counted.
+    """Titles with the best mean rating on that day, ratings of both platforms counted."""
+    return latest_day_means(day_movie_summary(ratings), movies, platform, k).select(F.col("name").alias("top_10_rating"))
+
+
+def latest_day_means(summary: DataFrame, movies: DataFrame, platform: Platform, k: int = 10) -> DataFrame:
+    """The same titles (``name``) with their ``mean``, best first, from a ``day_movie_summary``.
 
     NULL means rank last and ties go to the smaller name.
     """
-    summary = day_movie_summary(ratings)
     day = _latest_day(summary, platform)
     per_name = (
         summary.where(F.col("rating_date") == day)
@@ -222,11 +226,7 @@ def latest_day_best(ratings: DataFrame, movies: DataFrame, platform: Platform, k
         .groupBy("name")
         .agg(F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("mean"))
     )
-    return (
-        per_name.orderBy(F.col("mean").desc_nulls_last(), F.col("name").asc_nulls_last())
-        .limit(k)
-        .select(F.col("name").alias("top_10_rating"))
-    )
+    return per_name.orderBy(F.col("mean").desc_nulls_last(), F.col("name").asc_nulls_last()).limit(k)
 
 
 def latest_day_own_platform(ratings: DataFrame) -> DataFrame:

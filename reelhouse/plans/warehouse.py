@@ -8,8 +8,10 @@ a lost executor recomputes from the last written table rather than from raw text
 
 from __future__ import annotations
 
-import os
+import hashlib
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +61,33 @@ def extract_block_ratings(
     return spark.read.parquet(out_path).select("dataset", "line_no", "movie_id", "client_id", "rating", "rating_date")
 
 
-def extract_title_catalog(spark: SparkSession, csv_path: str | list[str], out_path: str) -> DataFrame:
-    """Read the headerless title CSV and write it as Parquet, replacing earlier output."""
-    read_title_csv(spark, csv_path).write.mode("overwrite").parquet(out_path)
+@dataclass(frozen=True)
+class TitleFile:
+    """A title file, or several alike, with what has to be known to read it."""
+
+    path: str | list[str]
+    encoding: str = "UTF-8"
+    header: bool = False
+
+
+def extract_title_catalog(spark: SparkSession, titles: str | list[str] | TitleFile, out_path: str) -> DataFrame:
+    """Read the title CSV and write it as Parquet, replacing earlier output.
+
+    A plain path means UTF-8 without a header line.
+    """
+    file = titles if isinstance(titles, TitleFile) else TitleFile(titles)
+    return extract_title_files(spark, [file], out_path).drop("encoding")
+
+
+def extract_title_files(spark: SparkSession, files: list[TitleFile], out_path: str) -> DataFrame:
+    """Read title files of different encodings into one Parquet table, replacing earlier output.
+
+    Returns encoding, movie_id, year and title, one row per data line.
+    """
+    parts = [
+        read_title_csv(spark, f.path, f.encoding, f.header).select(F.lit(f.encoding).alias("encoding"), "*") for f in files
+    ]
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -169,6 +195,11 @@ def _stored_order(table: str) -> list[str]:
     return [n for n in names if n != part] + ([part] if part else [])
 
 
+def database_of(root: str) -> str:
+    """The warehouse database of a root; every root has its own."""
+    return "reelhouse_" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def create_tables(spark: SparkSession, root: str, database: str = "reelhouse") -> None:
     """Create the warehouse database and its three Parquet tables if absent.
 
@@ -253,8 +284,13 @@ def run_warehouse_sql(spark: SparkSession, query: str, database: str = "reelhous
     The tables are visible under their plain names; named parameters are bound
     by Spark (``:name`` markers), never pasted into the text.
     """
+    return run_sql(spark, query, Star(**{t: warehouse_table(spark, t, database) for t in STAR_TABLES}), args)
+
+
+def run_sql(spark: SparkSession, query: str, star: Star, args: Mapping | None = None) -> DataFrame:
+    """The same over any star, such as one that ``read_star`` opens."""
     for table in STAR_TABLES:
-        warehouse_table(spark, table, database).createOrReplaceTempView(table)
+        getattr(star, table).createOrReplaceTempView(table)
     return spark.sql(query, args=dict(args) if args else None)
 
 
@@ -267,10 +303,10 @@ ANY_AGE = "36500d"
 def build_star_schema(
     spark: SparkSession,
     block_path: str | list[str],
-    titles_path: str | list[str],
+    titles_path: str | list[str] | TitleFile,
     reviews_path: str | list[str],
     root: str,
-    database: str = "reelhouse",
+    database: str | None = None,
     lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET,
 ) -> DataFrame:
     """Raw rating text, title CSV and review TSVs to a validated, loaded star schema.
@@ -296,13 +332,14 @@ def build_star_schema(
     blocking = report.where(F.col("blocking") & (F.col("violations") > 0)).collect()
     if blocking:
         raise LoadRefused("load refused: " + ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in blocking))
-    loaded = load_star(spark, star, _join(root, "warehouse"), database)
+    location = _join(root, "warehouse")
+    loaded = load_star(spark, star, location, database or database_of(location))
     return loaded.ratings
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
     """The three tables published or loaded under ``root``."""
-    return Star(*(spark.read.parquet(os.path.join(root, t)) for t in STAR_TABLES))
+    return Star(**{t: spark.read.schema(TABLE_SCHEMAS[t]).parquet(_join(root, t)) for t in STAR_TABLES})
 
 
 def append_staged_files(spark: SparkSession, table: str, stage_path: str, target_path: str, checkpoint: str) -> DataFrame:

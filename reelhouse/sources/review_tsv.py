@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import empty_to_null, strip_line_end
 from reelhouse.model import REVIEW_COLUMNS
-from reelhouse.sources.text_lines import read_numbered_lines
+from reelhouse.sources.text_lines import read_headed_lines
 
 REVIEW_FILE_GLOB = "*.tsv"
 
@@ -21,16 +21,14 @@ REVIEW_FILE_GLOB = "*.tsv"
 def read_review_lines(spark: SparkSession, path: str | list[str], name_glob: str = REVIEW_FILE_GLOB) -> DataFrame:
     """Data lines of the exports with their file's header fields.
 
-    Output: file_path, file_name, line_no, header (array of names) and
-    fields (array of values).
+    Output: file_path, file_name, header (array of names) and fields (array of values).
     """
-    lines = read_numbered_lines(spark, path, name_glob).withColumn("line", strip_line_end("line"))
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.split("line", "\t").alias("header")
-    )
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return data.join(headers, "file_path").select(
-        "file_path", "file_name", "line_no", "header", F.split("line", "\t").alias("fields")
+    lines = read_headed_lines(spark, path, name_glob).withColumn("line", strip_line_end("line"))
+    return lines.where(F.col("line") != "").select(
+        "file_path",
+        "file_name",
+        F.split(strip_line_end("header"), "\t").alias("header"),
+        F.split("line", "\t").alias("fields"),
     )
 
 

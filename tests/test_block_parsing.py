@@ -51,8 +51,8 @@ def test_carry_levels(spark):
     filled = fill_movie_ids(lines, lines_per_bucket=3).where("not is_header").select("line_no", "movie_id")
     expected = [(i, None if i < 2 else ("2" if i < 40 else "40")) for i in range(1, 61) if i not in (2, 40)]
     assert sorted(tuple(r) for r in filled.collect()) == expected
-    marked = lines.selectExpr("file_name", "line_no", "line", "null as header_id", "false as is_header", "floor(line_no / 3) as bucket")
-    assert bucket_carry(marked, buckets_per_group=2).where("carry_id is not null").count() == 0
+    marked = lines.selectExpr("file_name", "line_no", "line", "cast(null as string) as header_id", "false as is_header", "floor(line_no / 3) as bucket")
+    assert bucket_carry(marked).where("carry_id is not null").count() == 0
 
 
 def _write_files(folder: str, files: dict[str, list[str]]) -> None:
