@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.model import NETFLIX
 from reelhouse.operators.ordering import global_positions
+from reelhouse.operators.spread import join_spread
 from reelhouse.session import materialize
 
 HOLDOUT_START = dt.date(2006, 10, 1)
@@ -48,7 +49,7 @@ class EffectsModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Rows whose client and movie both have effects, with ``prediction`` clipped to 1..5."""
         mu = self.mean.select("mu").scalar()
-        scored = rows.join(self.movies, "movie_id").join(self.clients, "client_id")
+        scored = join_spread(rows, self.movies, "movie_id", "client_id").join(self.clients, "client_id")
         raw = mu + F.col("movie_effect") + F.col("client_effect")
         return scored.withColumn("prediction", F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw))).drop(
             "movie_effect", "client_effect"
@@ -70,7 +71,7 @@ def fit_effects(train: DataFrame, movie_reg: float = 25.0, client_reg: float = 1
         (F.sum(F.col("rating") - mu) / (F.count("*") + F.lit(movie_reg))).alias("movie_effect")
     )
     clients = (
-        train.join(movies, "movie_id")
+        join_spread(train, movies, "movie_id", "client_id")
         .groupBy("client_id")
         .agg((F.sum(F.col("rating") - mu - F.col("movie_effect")) / (F.count("*") + F.lit(client_reg))).alias("client_effect"))
     )
@@ -89,7 +90,7 @@ def rating_predictions(spark: SparkSession, ratings: DataFrame, model_path: str)
     Returns client_id, movie_id, rating_date, rating and prediction for every
     hold-out row whose client and movie both occur in training.
     """
-    train, holdout = split_holdout(ratings)
+    train, holdout = split_holdout(materialize(block_star_ratings(ratings), "star-ratings"))
     fit_effects(train).save(model_path)
     model = EffectsModel.load(spark, model_path)
     return model.predict(holdout).select("client_id", "movie_id", "rating_date", "rating", "prediction")
@@ -107,8 +108,33 @@ def rmse(predictions: DataFrame) -> DataFrame:
     return predictions.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"))
 
 
-def recommend_unrated(model: EffectsModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
-    """For every client of the model, the ``k`` best-scored movies it has not rated.
+def titled_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """client_id, title and rating: each rating once for every title its movie id goes by.
+
+    Ids that share a title, on one platform or both, count as the same film. The title is NULL
+    where the catalog has none, so that no client is lost.
+    """
+    titles = movies.select(F.col("id").alias("movie_id"), F.col("name").alias("title")).dropna().distinct()
+    return join_spread(ratings, titles, "movie_id", "client_id", "left").select("client_id", "title", "rating")
+
+
+def client_recommendations(
+    spark: SparkSession, ratings: DataFrame, movies: DataFrame, model_path: str, k: int = 10
+) -> DataFrame:
+    """For every client of either platform, the ``k`` best-scored titles it has not rated under any id.
+
+    The model is fitted on the titles' whole-star ratings and saved under ``model_path``.
+    """
+    titled = materialize(titled_ratings(ratings, movies), "titled-ratings")
+    by_title = titled.where(F.col("title").isNotNull()).withColumnRenamed("title", "movie_id")
+    fit_effects(by_title.where(F.col("rating").isin(*WHOLE_STARS))).save(model_path)
+    model = EffectsModel.load(spark, model_path)
+    clients = titled.select("client_id").distinct()
+    return recommend_unrated(model, by_title, clients, k).withColumnRenamed("movie_id", "title")
+
+
+def recommend_unrated(model: EffectsModel, ratings: DataFrame, clients: DataFrame, k: int = 10) -> DataFrame:
+    """For every one of ``clients``, the ``k`` best-scored movies of the model it has not rated.
 
     With additive effects every client ranks movies in the same order (by movie
     effect, ties by id), so a client's answer is the first ``k`` positions of
@@ -117,18 +143,15 @@ def recommend_unrated(model: EffectsModel, ratings: DataFrame, movies: DataFrame
     fewer than ``k`` unrated positions precede it (``s - j < k``); with ``q``
     such movies the answer is exactly positions ``1 .. k + q`` minus them. The
     work per client is bounded by its ratings, and no client is paired with
-    the whole catalog.
+    the whole catalog. A client without an effect counts as an average one.
     """
     mu = model.mean.select("mu").scalar()
     ranked = materialize(
         global_positions(model.movies, [F.col("movie_effect").desc(), F.col("movie_id")]), "movie-positions"
     )
-    catalog_size = ranked.select(F.max("position")).scalar()
-    rated = (
-        ratings.select("client_id", "movie_id")
-        .distinct()
-        .join(model.clients.select("client_id"), "client_id", "left_semi")
-        .join(ranked.select("movie_id", "position"), "movie_id")
+    catalog_size = ranked.select(F.coalesce(F.max("position"), F.lit(0))).scalar()
+    rated = join_spread(
+        ratings.select("client_id", "movie_id").distinct(), ranked.select("movie_id", "position"), "movie_id", "client_id"
     )
     per_client = Window.partitionBy("client_id").orderBy("position")
     displacing = (
@@ -137,25 +160,21 @@ def recommend_unrated(model: EffectsModel, ratings: DataFrame, movies: DataFrame
         .select("client_id", "position")
     )
     extra = displacing.groupBy("client_id").agg(F.count("*").alias("q"))
+    last = F.least(F.lit(k) + F.coalesce("q", F.lit(0)), catalog_size).cast("int")
     slots = (
-        model.clients.select("client_id")
-        .join(extra, "client_id", "left")
-        .select(
-            "client_id",
-            F.explode(F.sequence(F.lit(1), F.least(F.lit(k) + F.coalesce("q", F.lit(0)), catalog_size).cast("int"))).alias("position"),
-        )
+        clients.join(extra, "client_id", "left")
+        .where(catalog_size > 0)
+        .select("client_id", F.explode(F.sequence(F.lit(1), last)).alias("position"))
     )
     chosen = slots.join(displacing, ["client_id", "position"], "left_anti")
-    names = movies.groupBy(F.col("id").alias("movie_id")).agg(F.min("name").alias("name"))
+    # All clients share the same few positions.
     return (
-        chosen.join(ranked, "position")
-        .join(model.clients, "client_id")
-        .join(names, "movie_id", "left")
+        join_spread(chosen, ranked, "position", "client_id")
+        .join(model.clients, "client_id", "left")
         .select(
             "client_id",
             F.row_number().over(Window.partitionBy("client_id").orderBy("position")).alias("recommendation_rank"),
             "movie_id",
-            "name",
-            (mu + F.col("client_effect") + F.col("movie_effect")).alias("score"),
+            (mu + F.coalesce("client_effect", F.lit(0.0)) + F.col("movie_effect")).alias("score"),
         )
     )

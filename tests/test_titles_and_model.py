@@ -90,18 +90,17 @@ def test_model_beats_movie_means(spark, tmp_out):
 
 def test_recommendations_match_brute_force(spark, tmp_out):
     star = jobs._star(spark, landing_folder("odd"))
-    model = recommend.fit_effects(recommend.block_star_ratings(star.ratings))
-    model.save(tmp_out + "/m")
+    got = defaultdict(list)
+    for r in recommend.client_recommendations(spark, star.ratings, star.movies, tmp_out + "/m", k=10).collect():
+        got[r.client_id].append((r.recommendation_rank, r.title))
     model = recommend.EffectsModel.load(spark, tmp_out + "/m")
-    effects = sorted(((r.movie_effect, r.movie_id) for r in model.movies.collect()), key=lambda t: (-t[0], t[1]))
-    order = [m for _, m in effects]
+    order = [m.movie_id for m in sorted(model.movies.collect(), key=lambda m: (-m.movie_effect, m.movie_id))]
+    names = defaultdict(set)
+    for m in star.movies.where("name IS NOT NULL").collect():
+        names[m.id].add(m.name)
     rated = defaultdict(set)
     for r in star.ratings.select("client_id", "movie_id").distinct().collect():
-        rated[r.client_id].add(r.movie_id)
-    clients = [r.client_id for r in model.clients.collect()]
-    got = defaultdict(list)
-    for r in recommend.recommend_unrated(model, star.ratings, star.movies, k=10).collect():
-        got[r.client_id].append((r.recommendation_rank, r.movie_id))
-    for client in clients:
-        want = [m for m in order if m not in rated[client]][:10]
-        assert [m for _, m in sorted(got[client])] == want, client
+        rated[r.client_id] |= names[r.movie_id]
+    assert {c[:3] for c in rated} == {"AMA", "NET"}
+    for client, seen in rated.items():
+        assert [t for _, t in sorted(got[client])] == [t for t in order if t not in seen][:10], client
