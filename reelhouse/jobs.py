@@ -7,13 +7,11 @@ star schema lazily and returns the lazy result DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, recommend, reviews, similarity, sketches, titles, warehouse
+from reelhouse.plans import activity, analytics, questions, recommend, reviews, similarity, sketches, titles, warehouse
 from reelhouse.plans.star import LazyStar, landing_from_tables
 from reelhouse.session import materialize, scratch_path
 from reelhouse.sources.landing import read_landing
@@ -106,6 +104,10 @@ def malformed_block_records(spark: SparkSession, folder: str, root: str | None =
     return _written(quality.malformed_block_records(landing_from_tables(spark, folder).block_records()), root, "malformed-block-records")
 
 
+def rating_value_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rating_value_repairs(landing_from_tables(spark, folder).block_records())
+
+
 def review_row_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Review rows that cannot be loaded, written to a quarantine table."""
     return _written(quality.review_row_quarantine(read_landing(spark, folder, "video_reviews")), root, "review-row-quarantine")
@@ -304,11 +306,6 @@ def _root(spark: SparkSession, root: str | None, name: str) -> str:
     return root or scratch_path(spark, name)
 
 
-def _database(location: str) -> str:
-    """The warehouse database of a root; every root has its own."""
-    return "reelhouse_" + hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:12]
-
-
 def publish_star_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return warehouse.publish_star_tables(spark, _integrated(spark, folder), _root(spark, root, "published"))
 
@@ -316,13 +313,13 @@ def publish_star_tables(spark: SparkSession, folder: str, root: str | None = Non
 def register_stage_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     location = _root(spark, root, "published")
     warehouse.publish_star_tables(spark, _integrated(spark, folder), location)
-    return warehouse.register_stage_tables(spark, location, _database(location))
+    return warehouse.register_stage_tables(spark, location, warehouse.database_of(location))
 
 
 def _load(spark: SparkSession, folder: str, table: str, root: str | None) -> DataFrame:
     location = _root(spark, root, "warehouse")
     staged = materialize(getattr(_integrated(spark, folder), table), f"staged-{table}")
-    database = _database(location)
+    database = warehouse.database_of(location)
     warehouse.create_tables(spark, location, database)
     return warehouse.load_table(spark, table, staged, database)
 
@@ -347,11 +344,18 @@ DEFAULT_WAREHOUSE_SQL = (
 
 def run_warehouse_sql(spark: SparkSession, folder: str, query: str = DEFAULT_WAREHOUSE_SQL, root: str | None = None) -> DataFrame:
     location = _root(spark, root, "warehouse")
-    database = _database(location)
+    database = warehouse.database_of(location)
     warehouse.load_star(spark, _integrated(spark, folder), location, database)
     return warehouse.run_warehouse_sql(spark, query, database)
 
 
+def market_question_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the warehouse, then answer the sixteen market questions from its tables."""
+    location = _root(spark, root, "warehouse")
+    loaded = warehouse.load_star(spark, _integrated(spark, folder), location, warehouse.database_of(location))
+    return _written(questions.market_answers(loaded.ratings, loaded.movies), root, "market-questions")
+
+
 # Title identity.
 
 
@@ -372,10 +376,7 @@ def rating_prediction_model(spark: SparkSession, folder: str, model_path: str |
 
 def client_recommendations(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     star = _star(spark, folder)
-    path = _root(spark, model_path, "effects-model")
-    recommend.fit_effects(recommend.block_star_ratings(star.ratings)).save(path)
-    model = recommend.EffectsModel.load(spark, path)
-    return recommend.recommend_unrated(model, star.ratings, star.movies)
+    return recommend.client_recommendations(spark, star.ratings, star.movies, _root(spark, model_path, "effects-model"))
 
 
 def title_co_rating_similarity(spark: SparkSession, folder: str, min_co: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import calendar_day, empty_to_null
@@ -177,6 +177,36 @@ def malformed_block_records(records: DataFrame) -> DataFrame:
     )
 
 
+def rating_value_repairs(records: DataFrame) -> DataFrame:
+    """Per block file, rating texts that are not whole stars and what the warehouse keeps of each.
+
+    ``rating_text`` is the trimmed field, empty where it is missing; ``stored_rating`` the number
+    kept for it, NULL for text that is none. ``records`` counts the lines with that text,
+    ``loaded_records`` those that the warehouse loads all the same, and ``file_records`` all of the
+    file's record lines that are not blank. Input as for ``malformed_block_records``.
+    """
+    loads = (
+        F.col("movie_id").isNotNull() & F.col("client_id").isNotNull() & calendar_day("rating_date").isNotNull()
+    )
+    texts = (
+        records.where(F.trim("text") != "")
+        .groupBy("file_name", F.coalesce(F.trim(F.get(F.split("text", ","), 1)), F.lit("")).alias("rating_text"))
+        .agg(
+            F.count("*").alias("records"),
+            F.first("rating").alias("stored_rating"),
+            F.count_if(loads).alias("loaded_records"),
+        )
+    )
+    # One small row per file and distinct text.
+    in_file = Window.partitionBy("file_name")
+    whole = F.coalesce(F.col("stored_rating").isin(1.0, 2.0, 3.0, 4.0, 5.0), F.lit(False))
+    return (
+        texts.withColumn("file_records", F.sum("records").over(in_file))
+        .where(~whole)
+        .select("file_name", "rating_text", "records", "stored_rating", "loaded_records", "file_records")
+    )
+
+
 def review_row_quarantine(video_reviews: DataFrame) -> DataFrame:
     """Reviews the warehouse drops or cannot rate, once per review_id, with the first reason.
 
