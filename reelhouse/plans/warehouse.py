@@ -183,18 +183,6 @@ def _blocking_violations(rows: DataFrame, table: str) -> dict[str, int]:
     return {k: v for k, v in counts.items() if v}
 
 
-# ratings is stored one folder per rating day, so a filter on the day (the
-# latest-day analyses) reads only that day's files.
-PARTITION_COLUMNS = {"ratings": "rating_date"}
-
-
-def _stored_order(table: str) -> list[str]:
-    """Column order on storage: partition column last."""
-    names = [f.name for f in TABLE_SCHEMAS[table].fields]
-    part = PARTITION_COLUMNS.get(table)
-    return [n for n in names if n != part] + ([part] if part else [])
-
-
 def database_of(root: str) -> str:
     """The warehouse database of a root; every root has its own."""
     return "reelhouse_" + hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
@@ -207,12 +195,9 @@ def create_tables(spark: SparkSession, root: str, database: str = "reelhouse") -
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, schema in TABLE_SCHEMAS.items():
-        types = {f.name: f.dataType.simpleString() for f in schema.fields}
-        columns = ", ".join(f"{name} {types[name]}" for name in _stored_order(table))
-        part = PARTITION_COLUMNS.get(table)
-        partitioning = f" PARTITIONED BY ({part})" if part else ""
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet{partitioning} "
+            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet "
             f"LOCATION '{_join(root, table)}'"
         )
         there = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first().data_type
@@ -234,9 +219,10 @@ def load_table(
     For movies and ratings the load is refused (the table keeps its earlier
     contents) when a required column is NULL or a value exceeds its limit;
     ``checked`` skips that pass when the caller has already made it. Loading
-    the same rows twice leaves the same table. The partitioned ratings table
-    is written through a rebalance on the day, which adaptive execution splits
-    where one day is much larger than the rest.
+    the same rows twice leaves the same table. Ratings are
+    stored in the order of their days, so that a filter on the day skips most row
+    groups while the number of files follows the volume, not the calendar. Clients
+    split a day that is much larger than the rest.
     """
     projection = {
         "movies": integrate.movies_load_projection,
@@ -248,17 +234,9 @@ def load_table(
         violations = _blocking_violations(typed, table)
         if violations:
             raise LoadRefused(f"{table}: load refused, violations {violations}")
-    stored = typed.select(*_stored_order(table))
-    part = PARTITION_COLUMNS.get(table)
-    if part:
-        stored = stored.hint("rebalance", part)
-    # Days that the new rows lack must go too, so the session's own overwrite mode is set aside.
-    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        stored.write.insertInto(f"{database}.{table}", overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    if table == "ratings":
+        typed = typed.repartitionByRange("rating_date", "client_id").sortWithinPartitions("rating_date")
+    typed.write.insertInto(f"{database}.{table}", overwrite=True)
     spark.catalog.refreshTable(f"{database}.{table}")
     return warehouse_table(spark, table, database)
 
