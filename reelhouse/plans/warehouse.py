@@ -219,10 +219,10 @@ def load_table(
     For movies and ratings the load is refused (the table keeps its earlier
     contents) when a required column is NULL or a value exceeds its limit;
     ``checked`` skips that pass when the caller has already made it. Loading
-    the same rows twice leaves the same table. Ratings are
-    stored in the order of their days, so that a filter on the day skips most row
-    groups while the number of files follows the volume, not the calendar. Clients
-    split a day that is much larger than the rest.
+    the same rows twice leaves the same table. Ratings are stored in
+    the order of their days, so that a filter on the day skips most row groups
+    while the number of files follows the volume, not the calendar. Clients split
+    a day that is much larger than the rest.
     """
     projection = {
         "movies": integrate.movies_load_projection,
