@@ -127,6 +127,8 @@ def exact_duplicates(
         "text-prints",
     )
     groups = printed.groupBy("n_bytes", "print").agg(F.count("*").alias("rows")).where("rows > 1")
+    # Stored, as the best copies below: only between plain shuffles can Spark split a group of many copies.
+    groups = materialize(groups, "repeated-prints")
     repeated = printed.join(groups, ["n_bytes", "print"], "left_semi")
     mixed = materialize(_mixed_groups(source, repeated, moduli, weights), "mixed-prints")
     key = ["n_bytes", "print"]
@@ -138,6 +140,7 @@ def exact_duplicates(
         discard(mixed)
     order = F.struct(-F.col("code_points"), F.col("id").isNull(), "id", "row")
     best = printed.groupBy(*key).agg(F.min(order).alias("best"), F.count("*").alias("group_size"))
+    best = materialize(best, "best-copies")
     return printed.join(best, key).select(
         F.col("id").alias(id_col),
         F.col("best.id").alias("keep_id"),
