@@ -18,7 +18,10 @@ def held_out(doc_id):
 def training_texts(
     docs: DataFrame, labels: DataFrame, label: str, per_class: int = DOCUMENTS_PER_CLASS, longest: int = LONGEST_TEXT
 ) -> tuple[list[str], list[int]]:
-    """Texts and 0/1 labels to fit a classifier on: the rows of each class with the smallest id hashes, none held out."""
+    """Texts and 0/1 labels to fit a classifier on: the rows of each class with the smallest id hashes, none held out.
+
+    An id gives one text (its first in order), however often it is repeated, so the sample never outgrows its bound.
+    """
     open_rows = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
     chosen = None
     for value in (0, 1):
@@ -29,9 +32,9 @@ def training_texts(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .where(F.length("text") <= longest)
-        .select("doc_id", "text", "label")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
         .toPandas()
-        .drop_duplicates()
         .sort_values(["doc_id", "text", "label"])
     )
     return rows["text"].tolist(), rows["label"].tolist()

@@ -19,6 +19,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 GRAM = 4
 FEATURES = 1 << 14
+#: A url is blocked from this probability on, so names unlike any labelled one are allowed.
+LEAST_SURE = 0.8
 #: Hand-labelled examples: names of hosts that sell, bet, spam or track, and of ordinary ones.
 BLOCKED_NAMES = (
     "casino casino-win online-casino win-casino slots lucky-slots jackpot free-bets sports-bets best-bets betting poker-win "
@@ -31,7 +33,7 @@ ALLOWED_NAMES = (
     "biology medicine hospital city council government parliament court law economics market-report finance sports football "
     "chess music concert theatre cinema books reading poetry writing language dictionary encyclopedia archive forum community "
     "blog journal magazine photo art design architecture engineering software docs developer python data research institute "
-    "thread other there nation station motion thing within another threshold heron theory then than these those tionsh tiontion tionble ththth ththwh therwh therhe thering ththan"
+    "travel-guide railway airport bakery bookshop theology geometry climate ocean forest birds gardening-tips family-history radio podcast"
 ).split()
 
 
@@ -65,7 +67,7 @@ def grams(host: Column, path: Column) -> Column:
 def fit_model(labelled: DataFrame) -> PipelineModel:
     """Fit on rows of ``host``, ``path`` and ``label``."""
     hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    regression = LogisticRegression(regParam=0.002, maxIter=60)
+    regression = LogisticRegression(regParam=0.002, maxIter=60, threshold=LEAST_SURE)
     return Pipeline(stages=[hashed, regression]).fit(labelled.withColumn("grams", grams(F.col("host"), F.col("path"))))
 
 
