@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, questions, recommend, reviews, similarity, sketches, titles, warehouse
+from reelhouse.plans import activity, analytics, licensing, questions, recommend, reviews, similarity, sketches, titles, warehouse
 from reelhouse.plans.star import LazyStar, landing_from_tables
 from reelhouse.session import materialize, scratch_path
-from reelhouse.sources.landing import read_landing
+from reelhouse.sources.landing import read_landing, review_rows
+from reelhouse.streaming.landed import block_record_rows, complete_rows, review_file_rows
 
 
 def _integrated(spark: SparkSession, folder: str) -> LazyStar:
@@ -157,6 +158,13 @@ def platform_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.platform_monthly_activity(_star(spark, folder).ratings)
 
 
+def monthly_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    exports = review_rows(read_landing(spark, folder, "video_reviews"), keep=("file_name",)).withColumnRenamed("file_name", "source_file")
+    blocks = block_record_rows(landing_from_tables(spark, folder).block_records())
+    rows = complete_rows(blocks.unionByName(review_file_rows(exports)))
+    return activity.monthly_figure_revisions(rows, read_landing(spark, folder, "file_arrivals"))
+
+
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return activity.rating_distribution(_star(spark, folder).ratings)
 
@@ -193,6 +201,15 @@ def weighted_title_rating(spark: SparkSession, folder: str) -> DataFrame:
     return activity.weighted_title_rating(star.ratings, star.movies)
 
 
+def launch_catalog_picks(spark: SparkSession, folder: str, max_picks: int = 50) -> DataFrame:
+    star = _star(spark, folder)
+    return licensing.launch_catalog_picks(star.ratings, star.movies, max_picks)
+
+
+def review_term_signals(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.review_term_signals(read_landing(spark, folder, "video_reviews"))
+
+
 # Sketches.
 
 

@@ -66,6 +66,37 @@ def platform_monthly_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_figure_revisions(rows: DataFrame, file_arrivals: DataFrame) -> DataFrame:
+    """How late files changed each month's rating count and mean.
+
+    rows: ratings with the ``source_file`` each came from; a file counts from its first arrival, by
+    the UTC month. Per platform, rating month and month of landing: the ratings that were new, all
+    known by then with their mean, and their share of what is known today.
+    """
+    # One row per file and month, so neither the join nor the window sees single ratings.
+    per_file = _with_platform(rows).groupBy("platform", _month("rating_date").alias("rating_month"), F.col("source_file").alias("file_name")).agg(
+        F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum")
+    )
+    landed = file_arrivals.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    utc = F.to_utc_timestamp("landed_at", F.current_timezone())
+    landings = per_file.join(landed.select("file_name", F.trunc(utc, "month").alias("landed_month")), "file_name").groupBy(
+        "platform", "rating_month", "landed_month"
+    )
+    monthly = landings.agg(F.sum("n").alias("new_ratings"), F.sum("rated").alias("rated"), F.sum("rating_sum").alias("rating_sum"))
+    month = Window.partitionBy("platform", "rating_month")
+    so_far = month.orderBy("landed_month").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.sum("new_ratings").over(so_far)
+    return monthly.select(
+        "platform",
+        "rating_month",
+        "landed_month",
+        "new_ratings",
+        known.alias("known_ratings"),
+        F.try_divide(F.sum("rating_sum").over(so_far), F.sum("rated").over(so_far)).alias("known_mean"),
+        (known / F.sum("new_ratings").over(month)).alias("known_share"),
+    )
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Per platform and rating value (NULL and odd values included): rows and share."""
     counts = _with_platform(ratings).groupBy("platform", "rating").agg(F.count("*").alias("ratings"))

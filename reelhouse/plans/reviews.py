@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import calendar_day, empty_to_null
+from reelhouse.functions.titles import folded
 from reelhouse.model import AMAZON, NETFLIX
 
 
@@ -77,6 +78,30 @@ def verified_purchase_rating_gap(video_reviews: DataFrame) -> DataFrame:
     return per_category.withColumn("gap", F.col("verified_mean") - F.col("unverified_mean"))
 
 
+def review_term_signals(video_reviews: DataFrame) -> DataFrame:
+    """Words and pairs of successive words in review texts, with how often their reviews rate well.
+
+    HTML tags and entities are no text. Words are runs of letters and marks, whatever their case.
+    Per term: the reviews that hold it, those of them with 4 or 5 stars, and ``lift``, their share
+    over that of all reviews (NULL if no review rates well). Every term is listed, however rare.
+    """
+    well = F.col("star_rating") >= 4
+    reviews = dedup_reviews(video_reviews, ["review_body", "star_rating"]).where("review_body IS NOT NULL AND star_rating IS NOT NULL")
+    text = F.regexp_replace(F.regexp_replace("review_body", "<[^<>]*>", " "), "&[A-Za-z0-9#]+;", " ")
+    words = reviews.select(well.alias("well"), F.regexp_extract_all(folded(text), F.lit(r"([\p{L}\p{M}]+)")).alias("words"))
+    pairs = F.zip_with(
+        F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0))),
+        F.slice("words", F.lit(2), F.size("words")),
+        lambda a, b: F.concat(a, F.lit(" "), b),
+    )
+    terms = words.select("well", F.explode(F.array_distinct(F.concat("words", pairs))).alias("term"))
+    # The overall share needs no texts.
+    marked = video_reviews.where("review_body IS NOT NULL AND star_rating IS NOT NULL").select("review_id", "star_rating")
+    share = dedup_reviews(marked).select(F.avg(well.cast("int"))).scalar()
+    counts = terms.groupBy("term").agg(F.count("*").alias("reviews"), F.count_if("well").alias("well_rated"))
+    return counts.withColumn("lift", F.try_divide(F.col("well_rated") / F.col("reviews"), share))
+
+
 def title_id_conflicts(title_catalog: DataFrame, video_reviews: DataFrame) -> DataFrame:
     """Ids listed under several titles and titles listed under several ids, per platform."""
     pairs = title_catalog.select(

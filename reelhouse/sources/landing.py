@@ -47,13 +47,13 @@ def catalog_rows(title_catalog: DataFrame) -> DataFrame:
     )
 
 
-def review_rows(video_reviews: DataFrame) -> DataFrame:
-    """The five review columns as the TSV reader gives them.
+def review_rows(video_reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The five review columns as the TSV reader gives them, after the columns in ``keep``.
 
     customer_id becomes decimal text and empty text fields become NULL, exactly
     as an empty tab-separated field reads back.
     """
-    cols = []
+    cols = [F.col(name) for name in keep]
     for name in REVIEW_COLUMNS:
         if name == "star_rating":
             cols.append(F.col(name).cast("int").alias(name))

@@ -7,8 +7,6 @@ parse of everything.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from reelhouse.sources.block_text import read_block_files
 from reelhouse.sources.review_tsv import read_review_lines, review_columns
 
 ROW_SCHEMA = "source_file string, feed string, rating_date date, client_id string, movie_id string, rating double"
-PRODUCT_SCHEMA = "source_file string, product_id string, product_title string, review_date string"
 
 
 def _paths(folder: str, names: list[str]) -> list[str]:
@@ -27,7 +24,10 @@ def _paths(folder: str, names: list[str]) -> list[str]:
 
 
 def block_file_rows(spark: SparkSession, folder: str, names: list[str], lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET) -> DataFrame:
-    records = parse_block_lines(read_block_files(spark, _paths(folder, names), name_glob=None), lines_per_bucket)
+    return block_record_rows(parse_block_lines(read_block_files(spark, _paths(folder, names), name_glob=None), lines_per_bucket))
+
+
+def block_record_rows(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("file_name").alias("source_file"),
         F.lit("ratings").alias("feed"),
@@ -54,23 +54,6 @@ def review_file_rows(reviews: DataFrame) -> DataFrame:
     )
 
 
-def landed_rows(
-    spark: SparkSession,
-    block_names: list[str],
-    review_names: list[str],
-    block_folder: str,
-    review_folder: str,
-    lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET,
-) -> DataFrame:
-    """Integrated rating rows of the named files, with the file each came from."""
-    parts = []
-    if block_names:
-        parts.append(block_file_rows(spark, block_folder, block_names, lines_per_bucket))
-    if review_names:
-        parts.append(review_file_rows(review_file_reviews(spark, review_folder, review_names)))
-    if not parts:
-        return spark.createDataFrame([], ROW_SCHEMA)
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.where(
-        F.col("movie_id").isNotNull() & F.col("rating_date").isNotNull() & F.col("client_id").isNotNull()
-    )
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Rating rows that the warehouse keeps: those with a movie, a day and a client."""
+    return rows.where(F.col("movie_id").isNotNull() & F.col("rating_date").isNotNull() & F.col("client_id").isNotNull())

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from reelhouse.functions.columns import calendar_day, platform_of
 from reelhouse.model import AMAZON
 from reelhouse.operators.block_records import DEFAULT_LINES_PER_BUCKET
-from reelhouse.streaming.landed import ROW_SCHEMA, block_file_rows, review_file_reviews, review_file_rows
+from reelhouse.streaming.landed import ROW_SCHEMA, block_file_rows, complete_rows, review_file_reviews, review_file_rows
 
 LOG_SCHEMA = T.StructType(
     [
@@ -130,10 +130,7 @@ class LandingStream:
         rows = spark.createDataFrame([], ROW_SCHEMA)
         for part in parts:
             rows = rows.unionByName(part)
-        rows = rows.where(
-            F.col("movie_id").isNotNull() & F.col("rating_date").isNotNull() & F.col("client_id").isNotNull()
-        )
-        rows = self._write(rows, "ratings", batch_id)
+        rows = self._write(complete_rows(rows), "ratings", batch_id)
 
         self._fold_title_counts(rows, batch_id)
         self._fold_latest_day(rows, batch_id)
