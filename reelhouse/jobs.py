@@ -7,11 +7,13 @@ star schema lazily and returns the lazy result DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, licensing, questions, recommend, reviews, similarity, sketches, titles, warehouse
+from reelhouse.plans import activity, analytics, licensing, questions, recommend, returning, reviews, similarity, sketches, titles, warehouse
 from reelhouse.plans.star import LazyStar, landing_from_tables
 from reelhouse.session import materialize, scratch_path
 from reelhouse.sources.landing import read_landing, review_rows
@@ -396,5 +398,17 @@ def client_recommendations(spark: SparkSession, folder: str, model_path: str | N
     return recommend.client_recommendations(spark, star.ratings, star.movies, _root(spark, model_path, "effects-model"))
 
 
+def client_return_prediction(
+    spark: SparkSession,
+    folder: str,
+    amazon_cutoff: dt.date = returning.AMAZON_CUTOFF,
+    netflix_cutoff: dt.date = returning.NETFLIX_CUTOFF,
+    model_path: str | None = None,
+) -> DataFrame:
+    star, path = _star(spark, folder), _root(spark, model_path, "return-models")
+    amazon = returning.client_return_prediction(star.ratings_of(AMAZON), amazon_cutoff, f"{path}/amazon")
+    return amazon.union(returning.client_return_prediction(star.ratings_of(NETFLIX), netflix_cutoff, f"{path}/netflix"))
+
+
 def title_co_rating_similarity(spark: SparkSession, folder: str, min_co: int = 20) -> DataFrame:
     return similarity.co_rating_similarity(_star(spark, folder).ratings, min_co=min_co)
