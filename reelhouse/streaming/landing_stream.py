@@ -7,9 +7,9 @@ log file first, a bounded number of log files per micro-batch. Each micro-batch:
    rows add nothing), in landing order;
 2. parses just those raw files and appends their rating rows, with the file
    each came from;
-3. folds the batch into running state tables: per-movie counts, each
-   platform's latest day, the review-stream watermark and daily counts, and
-   the review platform's movie and date dimensions.
+3. folds the batch into those of the running tables that the caller asks for:
+   per-movie counts, each platform's latest day, the review-stream watermark and
+   daily counts, and the review platform's movie and date dimensions.
 
 ``foreachBatch`` may run a batch again after a failure, so every output of
 batch ``k`` goes to its own ``batch_id=k`` folder and is overwritten, never
@@ -17,6 +17,10 @@ appended, and state ``k`` is computed only from state ``k - 1`` and the batch
 itself. The stream's checkpoint records which log files are done, so a
 restarted job resumes where it stopped and ends with the same tables as one
 uninterrupted run. Each output is a table only this job appends to.
+
+The movies table alone is merged in place. It is partitioned by a hash of the id, and a
+batch replaces only the partitions its products fall in. The merged rows are stored beside
+the checkpoint's progress first, so a repeated batch repeats just the replacement.
 """
 
 from __future__ import annotations
@@ -46,7 +50,6 @@ STATE_SCHEMAS = {
     "latest_day": "platform string, day date, movie_id string, n bigint",
     "review_watermark": "max_date date",
     "review_daily": "rating_date date, reviews bigint, rated bigint, rating_sum double",
-    "movies": "id string, name string, launch_year int, hosted_at string",
     "dates": "date date",
     "ratings": ROW_SCHEMA,
     "late_reviews": ROW_SCHEMA,
@@ -56,7 +59,12 @@ STATE_SCHEMAS = {
     ),
 }
 
+MOVIE_SCHEMA = "id string, name string, launch_year int, hosted_at string, bucket int"
+MOVIE_BUCKETS = 64
+
 DEFAULT_LAG_DAYS = 120
+FEEDS = ("ratings", "reviews")
+FOLDS = ("title_counts", "latest_day", "review_watermark", "review_dimensions")
 
 
 @dataclass
@@ -67,6 +75,7 @@ class LandingStream:
     block_folder, review_folder: where announced rating and review files are
     out_root: where loaded rows and state tables are written
     checkpoint: the stream's checkpoint folder
+    feeds, folds: which files to load and which running tables to keep; they stay the same across restarts
     """
 
     spark: SparkSession
@@ -78,6 +87,8 @@ class LandingStream:
     lag_days: int = DEFAULT_LAG_DAYS
     max_files_per_trigger: int = 64
     lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET
+    feeds: tuple[str, ...] = FEEDS
+    folds: tuple[str, ...] = FOLDS
 
     # Storage of per-batch outputs.
 
@@ -97,16 +108,22 @@ class LandingStream:
 
     def _all_before(self, name: str, batch_id: int) -> DataFrame:
         """Rows of every batch before ``batch_id`` of an append-only output."""
-        if batch_id == 0:
-            return self.spark.createDataFrame([], STATE_SCHEMAS[name])
-        df = self.spark.read.schema(f"{STATE_SCHEMAS[name]}, batch_id bigint").parquet(self._path(name))
-        return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self._with_batches(name).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def _with_batches(self, name: str) -> DataFrame:
+        """An output with the batch of each row; empty before the first batch that writes it."""
+        schema, path = f"{STATE_SCHEMAS[name]}, batch_id bigint", self._path(name)
+        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
+
+    def _exists(self, path: str) -> bool:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
 
     # The micro-batch.
 
     def process_batch(self, log_rows: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        announced = log_rows.groupBy("file_name").agg(
+        announced = log_rows.where(F.col("feed").isin(*self.feeds)).groupBy("file_name").agg(
             F.min("feed").alias("feed"), F.min("landed_at").alias("first_landed_at")
         )
         loaded_before = self._all_before("ledger", batch_id).select("file_name")
@@ -132,10 +149,16 @@ class LandingStream:
             rows = rows.unionByName(part)
         rows = self._write(complete_rows(rows), "ratings", batch_id)
 
-        self._fold_title_counts(rows, batch_id)
-        self._fold_latest_day(rows, batch_id)
-        late_by_file = self._fold_review_watermark(rows, new_files, batch_id)
-        self._fold_review_dimensions(reviews, batch_id)
+        if "title_counts" in self.folds:
+            self._fold_title_counts(rows, batch_id)
+        if "latest_day" in self.folds:
+            self._fold_latest_day(rows, batch_id)
+        late_by_file = spark.createDataFrame([], "file_name string, late_rows bigint")
+        if "review_watermark" in self.folds:
+            late_by_file = self._fold_review_watermark(rows, new_files, batch_id)
+        if "review_dimensions" in self.folds and reviews is not None:
+            self._merge_movies(reviews, batch_id)
+            self._add_dates(reviews, batch_id)
 
         order = spark.createDataFrame(
             [(r.file_name, r.feed, r.first_landed_at) for r in new_files],
@@ -231,26 +254,33 @@ class LandingStream:
         self._write(new_max, "review_watermark", batch_id)
         return late.groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("late_rows"))
 
-    def _fold_review_dimensions(self, reviews: DataFrame | None, batch_id: int) -> None:
-        """Upsert the review platform's movies by id (smallest title wins) and insert new dates."""
-        movies = self._previous("movies", batch_id)
-        dates = self._previous("dates", batch_id)
-        if reviews is not None:
+    def _movie_table(self) -> DataFrame:
+        path = self._path("movies")
+        return self.spark.read.schema(MOVIE_SCHEMA).parquet(path) if self._exists(path) else self.spark.createDataFrame([], MOVIE_SCHEMA)
+
+    def _merge_movies(self, reviews: DataFrame, batch_id: int) -> None:
+        """Upsert the batch's products by id; the smallest title wins."""
+        merged = f"{self.checkpoint.rstrip('/')}/merged-movies/batch_id={batch_id}"
+        if not self._exists(f"{merged}/_SUCCESS"):
             products = reviews.where(F.col("product_id").isNotNull()).select(
                 F.col("product_id").alias("id"),
                 F.col("product_title").alias("name"),
-                F.lit(None).cast("int").alias("launch_year"),
-                F.lit(AMAZON.name).alias("hosted_at"),
-            )
-            movies = movies.unionByName(products).groupBy("id").agg(
-                F.min("name").alias("name"),
-                F.lit(None).cast("int").alias("launch_year"),
-                F.lit(AMAZON.name).alias("hosted_at"),
+                F.pmod(F.xxhash64("product_id"), F.lit(MOVIE_BUCKETS)).cast("int").alias("bucket"),
             )
-            new_days = reviews.select(calendar_day("review_date").alias("date")).where(F.col("date").isNotNull())
-            dates = dates.unionByName(new_days).distinct()
-        self._write(movies, "movies", batch_id)
-        self._write(dates, "dates", batch_id)
+            # At most MOVIE_BUCKETS numbers.
+            touched = [r.bucket for r in products.select("bucket").distinct().collect()]
+            stored = self._movie_table().where(F.col("bucket").isin(touched)).select("id", "name", "bucket")
+            rows = stored.union(products).groupBy("bucket", "id").agg(F.min("name").alias("name"))
+            movies = rows.select("id", "name", F.lit(None).cast("int").alias("launch_year"), F.lit(AMAZON.name).alias("hosted_at"), "bucket")
+            movies.repartition("bucket").write.mode("overwrite").parquet(merged)
+        rows = self.spark.read.schema(MOVIE_SCHEMA).parquet(merged).repartition("bucket")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self._path("movies"))
+
+    def _add_dates(self, reviews: DataFrame, batch_id: int) -> None:
+        """Insert the days that no earlier batch brought."""
+        known = self._all_before("dates", batch_id)
+        days = reviews.select(calendar_day("review_date").alias("date")).where(F.col("date").isNotNull()).distinct()
+        self._write(days.join(known, "date", "left_anti"), "dates", batch_id)
 
     # Running it.
 
@@ -276,11 +306,11 @@ class LandingStream:
     # Reading the results.
 
     def _latest(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(f"{STATE_SCHEMAS[name]}, batch_id bigint").parquet(self._path(name))
+        df = self._with_batches(name)
         return df.where(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
     def _appended(self, name: str) -> DataFrame:
-        return self.spark.read.schema(f"{STATE_SCHEMAS[name]}, batch_id bigint").parquet(self._path(name)).drop("batch_id")
+        return self._with_batches(name).drop("batch_id")
 
     def loaded_ratings(self) -> DataFrame:
         return self._appended("ratings").select("source_file", "rating_date", "client_id", "movie_id", "rating")
@@ -313,7 +343,7 @@ class LandingStream:
         return self._appended("late_reviews")
 
     def movies(self) -> DataFrame:
-        return self._latest("movies")
+        return self._movie_table().drop("bucket")
 
     def dates(self) -> DataFrame:
-        return self._latest("dates")
+        return self._appended("dates")
