@@ -80,26 +80,7 @@ LENGTH_LIMITS = (
 # Titles are cut to this many characters when movies are loaded.
 TITLE_CUT = 254
 
-# Extracted (pre-conform) shapes of the three raw sources.
-BLOCK_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("dataset", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("movie_id", T.StringType()),
-        T.StructField("client_id", T.StringType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("rating_date", T.StringType()),
-    ]
-)
-
-TITLE_SCHEMA = T.StructType(
-    [
-        T.StructField("movie_id", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("title", T.StringType()),
-    ]
-)
-
+# Extracted (pre-conform) shape of the review exports.
 REVIEW_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),

@@ -62,18 +62,6 @@ class Conformed:
     review_ratings: DataFrame
 
 
-def conform_sources(landing: Landing) -> Conformed:
-    records = landing.block_records()
-    return Conformed(
-        catalog_movies=conform.catalog_movie_dimension(landing.titles),
-        block_dates=conform.block_time_dimension(landing.block_record_fields()),
-        block_ratings=conform.block_rating_fact(records),
-        review_movies=conform.review_movie_dimension(landing.reviews),
-        review_dates=conform.review_time_dimension(landing.reviews),
-        review_ratings=conform.review_rating_fact(landing.reviews),
-    )
-
-
 def integrated_star(conformed: Conformed) -> Star:
     """Both sources integrated; no load projection yet."""
     return Star(
@@ -92,11 +80,6 @@ def loaded_star(star: Star) -> Star:
     )
 
 
-def star_from_landing(landing: Landing) -> Star:
-    """Landing sources to the loaded star, lazily."""
-    return loaded_star(integrated_star(conform_sources(landing)))
-
-
 class LazyStar:
     """The star over landing sources, each table planned only when first used.
 
