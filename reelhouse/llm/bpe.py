@@ -24,9 +24,12 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 #: Marks the end of a word inside the automaton; no token label holds a line break.
 END = "\n"
@@ -34,9 +37,13 @@ KEPT_ARCS = 300_000
 #: Letters that are looked at together to find the tokens which start at a place.
 OPENING = 5
 KEPT_OPENINGS = 100_000
-KEPT_RUNS = 250_000
-#: Longer runs without white space are encoded each time and not kept.
+KEPT_WORDS = 500_000
+#: Longer words are encoded each time and not kept.
 KEPT_LENGTH = 48
+#: One sign between a letter and white space is a word of its own, so far fewer runs differ once a space parts it off.
+CLOSING_SIGN = r"(\pL)([,.!?:;])(\s|$)"
+#: Bytes of text encoded at once; a longer text is encoded alone.
+TEXT_BLOCK = 4 << 20
 
 
 def byte_labels() -> list[str]:
@@ -137,17 +144,15 @@ class PairAutomaton:
         return tokens
 
 
-class WordCodec(dict):
+class WordCodec:
     """Encodes whole texts by a tokenizer file whose pieces are words with end marks.
 
     Supports files with NFC, white-space folding and lower-casing, a split pattern that
-    never crosses white space, and byte letters. The codec is itself a table from a run
-    without white space to its ids as little-endian unsigned 32-bit integers; missing runs
-    are encoded, and a fixed number of them is kept.
+    never crosses white space, and byte letters. Ids are little-endian unsigned 32-bit
+    integers. A fixed number of words is kept with their ids.
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         spec = json.loads(definition)
         model, steps = spec["model"], spec["pre_tokenizer"]["pretokenizers"]
         suffix = model["end_of_word_suffix"]
@@ -164,25 +169,22 @@ class WordCodec(dict):
         self.find_words = regex.compile(steps[0]["pattern"]["Regex"]).findall
         if self.find_words("ab,") != ["ab", ","]:
             raise ValueError("expected a pattern that splits letters from signs")
+        if any(regex.search(CLOSING_SIGN, token) for token in self.special):
+            raise ValueError("special tokens may not end in a closing sign")
         self.special_start = os.path.commonprefix(list(self.special))
         self.letters = byte_labels()
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.labels))]
         self.words: dict[str, bytes] = {}
 
-    def __missing__(self, run: str) -> bytes:
+    def _run(self, run: str) -> bytes:
+        """The ids of a run without white space."""
         if self.special and self.special_start in run:
             ids, at = [], 0
             for m in self.find_special.finditer(run):
                 ids += [self._plain(run[at : m.start()]), self.special[m[0]].to_bytes(4, "little")]
                 at = m.end()
-            encoded = b"".join([*ids, self._plain(run[at:])])
-        else:
-            encoded = self._plain(run)
-        if len(run) <= KEPT_LENGTH:
-            if len(self) >= KEPT_RUNS:
-                self.clear()
-            self[run] = encoded
-        return encoded
+            return b"".join([*ids, self._plain(run[at:])])
+        return self._plain(run)
 
     def _plain(self, part: str) -> bytes:
         if not part.isascii():
@@ -203,36 +205,54 @@ class WordCodec(dict):
         encoded = self.words.get(word)
         if encoded is None:
             spelled = word if word.isascii() and word.isprintable() else "".join(map(self.letters.__getitem__, word.encode()))
-            encoded = b"".join([self.packed[t] for t in self.automaton.encode_word(spelled + END)])
+            encoded = b"".join([self.packed[t] for t in self._tokens(spelled)])
             if len(word) <= KEPT_LENGTH:
-                if len(self.words) >= KEPT_RUNS:
+                if len(self.words) >= KEPT_WORDS:
                     self.words.clear()
                 self.words[word] = encoded
         return encoded
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text, four bytes each; NULL and empty texts have none."""
-        return b"".join(map(self.__getitem__, runs(text or "")))
+    def _tokens(self, spelled: str) -> list[int]:
+        return self.automaton.encode_word(spelled + END)
+
+    def encode(self, texts: pa.StringArray, ending: bytes = b"") -> Iterator[pa.BinaryArray]:
+        """The ids of whole texts, four bytes each and ``ending`` behind them, in blocks of rows; NULL texts have no ids.
+
+        Each distinct run of a block is looked up once, and the texts are put together from these.
+        """
+        texts = pc.fill_null(texts, "")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(texts):
+            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + TEXT_BLOCK, "right")))
+            split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts[at:upto], CLOSING_SIGN, r"\1 \2\3"))
+            runs, stops = split.flatten().dictionary_encode(), split.value_lengths().to_numpy().cumsum()
+            spelled = pa.array([*map(self._run, runs.dictionary.to_pylist()), ending], pa.binary())
+            ids = spelled.take(pa.array(np.insert(runs.indices.to_numpy(), stops, len(spelled) - 1)))
+            borders = np.frombuffer(ids.buffers()[1], np.int32)[np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])]
+            yield pa.BinaryArray.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(borders), ids.buffers()[2]])
+            at = upto
 
     def decode(self, encoded: bytes) -> str:
         """The labels of the ids, joined by spaces."""
         return " ".join(map(self.labels.__getitem__, struct.unpack(f"<{len(encoded) // 4}I", encoded)))
 
 
-#: What str.split() takes for white space and Unicode does not.
-SEPARATORS = regex.compile("[\x1c-\x1f]")
-WHITE_SPACE = regex.compile(r"\s+")
+class LibraryCodec(WordCodec):
+    """The same ids, with new words spelled by the tokenizers library: less time where only the ids count."""
 
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self.model = Tokenizer.from_str(definition).model
 
-def runs(text: str) -> list[str]:
-    """The text's runs without white space."""
-    return [r for r in WHITE_SPACE.split(text) if r] if SEPARATORS.search(text) else text.split()
+    def _tokens(self, spelled: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(spelled)]
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str) -> WordCodec:
+def codec(definition: str, kind: type[WordCodec] = WordCodec) -> WordCodec:
     """One codec per Python worker."""
-    return WordCodec(definition)
+    return kind(definition)
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -248,8 +268,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
         table = codec(shared.value)
         for batch in batches:
             rows = []
-            for text in batch["text"]:
-                ids = table.encode(text.as_py())
+            for ids in (i.as_py() for block in table.encode(batch["text"]) for i in block):
                 rows.append((len(ids) // 4, sha256(ids).hexdigest(), sha256(table.decode(ids).encode()).hexdigest()))
             counts, ids_hex, text_hex = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.record_batch(

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.bpe import codec, shared_definition
+from reelhouse.llm.bpe import LibraryCodec, codec, shared_definition
 from reelhouse.session import materialize
 
 
@@ -27,17 +29,16 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, part, before = codec(shared.value), TaskContext.get().partitionId(), 0
+        table, part, before = codec(shared.value, LibraryCodec), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids, starts = [], []
-            for text in batch["text"]:
-                ids.append(table.encode(text.as_py()) + end)
-                starts.append(before)
-                before += len(ids[-1]) // 4
-            yield pa.record_batch(
-                [batch["id"], pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int64()), pa.array(starts, pa.int64())],
-                names=["id", "ids", "part", "before"],
-            )
+            at = 0
+            for ids in table.encode(batch["text"], end):
+                stops = before + pc.binary_length(ids).to_numpy().cumsum(dtype=np.int64) // 4
+                starts, before = np.concatenate([[before], stops[:-1]]), int(stops[-1])
+                yield pa.record_batch(
+                    [batch["id"].slice(at, len(ids)), ids, pa.array(np.full(len(ids), part)), pa.array(starts)], names=["id", "ids", "part", "before"]
+                )
+                at += len(ids)
 
     source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
