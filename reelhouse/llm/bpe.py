@@ -31,6 +31,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from reelhouse.llm.batches import text_blocks
+
 #: Marks the end of a word inside the automaton; no token label holds a line break.
 END = "\n"
 KEPT_ARCS = 300_000
@@ -42,8 +44,6 @@ KEPT_WORDS = 500_000
 KEPT_LENGTH = 48
 #: One sign between a letter and white space is a word of its own, so far fewer runs differ once a space parts it off.
 CLOSING_SIGN = r"(\pL)([,.!?:;])(\s|$)"
-#: Bytes of text encoded at once; a longer text is encoded alone.
-TEXT_BLOCK = 4 << 20
 
 
 def byte_labels() -> list[str]:
@@ -220,18 +220,13 @@ class WordCodec:
 
         Each distinct run of a block is looked up once, and the texts are put together from these.
         """
-        texts = pc.fill_null(texts, "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-        at = 0
-        while at < len(texts):
-            upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + TEXT_BLOCK, "right")))
-            split = pc.utf8_split_whitespace(pc.replace_substring_regex(texts[at:upto], CLOSING_SIGN, r"\1 \2\3"))
+        for block in text_blocks(texts):
+            split = pc.utf8_split_whitespace(pc.replace_substring_regex(block, CLOSING_SIGN, r"\1 \2\3"))
             runs, stops = split.flatten().dictionary_encode(), split.value_lengths().to_numpy().cumsum()
             spelled = pa.array([*map(self._run, runs.dictionary.to_pylist()), ending], pa.binary())
             ids = spelled.take(pa.array(np.insert(runs.indices.to_numpy(), stops, len(spelled) - 1)))
             borders = np.frombuffer(ids.buffers()[1], np.int32)[np.concatenate([[0], stops + np.arange(1, len(stops) + 1)])]
             yield pa.BinaryArray.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(borders), ids.buffers()[2]])
-            at = upto
 
     def decode(self, encoded: bytes) -> str:
         """The labels of the ids, joined by spaces."""

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import bpe, exact_dedup, knn_join, near_dedup, packing, quality, toxicity, url_filter, warc_zip
+from reelhouse.llm import bpe, exact_dedup, importance, knn_join, near_dedup, packing, page_text, quality, toxicity, url_filter, warc_zip
 from reelhouse.session import scratch_path
 
 
@@ -82,3 +82,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     packages = scratch_path(spark, "web-archives")
     warc_zip.write_archives(table(spark, folder, "pages"), packages)
     return warc_zip.read_archives(spark, packages).drop("url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(table(spark, folder, "pages"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document weighed by its likeness to the benchmark texts; a tenth of those with 20 words or more is drawn."""
+    return importance.importance_sample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
