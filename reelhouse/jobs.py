@@ -13,7 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.model import AMAZON, NETFLIX
 from reelhouse.operators import conform, quality
-from reelhouse.plans import activity, analytics, licensing, questions, recommend, returning, reviews, similarity, sketches, titles, warehouse
+from reelhouse.plans import (
+    activity,
+    analytics,
+    audience,
+    layout,
+    licensing,
+    questions,
+    recommend,
+    returning,
+    reviews,
+    similarity,
+    sketches,
+    summaries,
+    titles,
+    warehouse,
+)
 from reelhouse.plans.star import LazyStar, landing_from_tables
 from reelhouse.session import materialize, scratch_path
 from reelhouse.sources.landing import read_landing, review_rows
@@ -212,6 +227,35 @@ def review_term_signals(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.review_term_signals(read_landing(spark, folder, "video_reviews"))
 
 
+# Audience and summaries.
+
+
+def rating_sessions(spark: SparkSession, folder: str, max_gap: int = 7) -> DataFrame:
+    return audience.rating_sessions(_star(spark, folder).ratings, max_gap)
+
+
+def client_lifetime_curve(spark: SparkSession, folder: str, silence: int = 180) -> DataFrame:
+    return audience.client_lifetime_curve(_star(spark, folder).ratings, silence)
+
+
+def client_reach_by_span(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store the monthly summary, then answer every span of months from it."""
+    return audience.reach_by_span(_written(audience.monthly_returns(_star(spark, folder).ratings), root, "monthly-returns"))
+
+
+def next_title_chances(spark: SparkSession, folder: str, max_days: int = 30, min_clients: int = 20) -> DataFrame:
+    return audience.next_title_chances(_star(spark, folder).ratings, max_days, min_clients)
+
+
+def title_opinion_shifts(spark: SparkSession, folder: str, min_side: int = 10) -> DataFrame:
+    return summaries.title_opinion_shifts(_star(spark, folder).ratings, min_side)
+
+
+def rating_summary_cube(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    star = _star(spark, folder)
+    return _written(summaries.rating_summary_cube(star.ratings, star.movies), root, "rating-summary")
+
+
 # Sketches.
 
 
@@ -329,6 +373,10 @@ def publish_star_tables(spark: SparkSession, folder: str, root: str | None = Non
     return warehouse.publish_star_tables(spark, _integrated(spark, folder), _root(spark, root, "published"))
 
 
+def publish_ordered_star(spark: SparkSession, folder: str, root: str | None = None, files: int = 64) -> DataFrame:
+    return layout.publish_ordered_star(spark, _star(spark, folder), _root(spark, root, "ordered"), files)
+
+
 def register_stage_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     location = _root(spark, root, "published")
     warehouse.publish_star_tables(spark, _integrated(spark, folder), location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import empty_to_null
@@ -58,3 +58,39 @@ def title_identity_groups(movies: DataFrame, video_reviews: DataFrame) -> DataFr
         .join(sizes, "component")
         .select("hosted_at", "id", F.col("component").alias("group_key"), "group_size")
     )
+
+
+def _segment(length: Column, number: Column) -> tuple[Column, Column]:
+    """Start and end of one of the parts into which keys of this length are cut: one more than the edits that a partner may need."""
+    parts = F.floor(length / 9) + 1
+    return F.floor(length * number / parts).cast("int"), F.floor(length * (number + 1) / parts).cast("int")
+
+
+def misspelled_title_matches(movies: DataFrame) -> DataFrame:
+    """Pairs of an AMAZON and a NETFLIX title key that a few typing mistakes keep apart.
+
+    Up to a tenth of the longer key's characters may be inserted, deleted or replaced, and both
+    must hold the same digits. A key with room for n mistakes is cut into n + 1 parts, of which one
+    is left whole. So keys are joined on such a part and its length, and only keys that share
+    one are compared.
+    """
+    keys = keyed_movies(movies).where("title_key != ''").select("hosted_at", "title_key").distinct()
+    keys = keys.select("hosted_at", "title_key", F.length("title_key").alias("size"), F.regexp_replace("title_key", "[^0-9]", "").alias("digits"))
+    number = F.col("number")
+    start, end = _segment(F.col("size"), number)
+    numbers = lambda size: F.explode(F.sequence(F.lit(0), F.floor(size / 9).cast("int"))).alias("number")
+    listed = keys.where(F.col("hosted_at") == NETFLIX.name).select("*", numbers(F.col("size")))
+    listed = listed.select("digits", "size", "number", F.substring("title_key", start + 1, end - start).alias("part"), F.col("title_key").alias("netflix_key"))
+
+    asked = keys.where(F.col("hosted_at") == AMAZON.name).select("digits", F.col("title_key").alias("amazon_key"), F.col("size").alias("own"))
+    room = F.floor(F.greatest("own", "size") / 10).cast("int")
+    reach = F.floor(F.col("own") / 9).cast("int")
+    asked = asked.select("*", F.explode(F.sequence(F.col("own") - reach, F.col("own") + reach)).alias("size")).withColumn("room", room)
+    asked = asked.where((F.col("room") > 0) & (F.abs(F.col("own") - F.col("size")) <= F.col("room"))).select("*", numbers(F.col("size")))
+    asked = asked.select("*", F.explode(F.sequence(F.greatest(start - F.col("room"), F.lit(0)), start + F.col("room"))).alias("at"), (end - start).alias("width"))
+    asked = asked.where(F.col("at") + F.col("width") <= F.col("own"))
+    asked = asked.select("digits", "size", "number", F.substring("amazon_key", F.col("at") + 1, F.col("width")).alias("part"), "amazon_key", "room").distinct()
+
+    edits = F.levenshtein("amazon_key", "netflix_key")
+    pairs = asked.join(listed, ["digits", "size", "number", "part"]).withColumn("edits", edits)
+    return pairs.where(F.col("edits").between(1, F.col("room"))).select("amazon_key", "netflix_key", "edits").distinct()
