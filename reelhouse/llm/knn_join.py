@@ -4,8 +4,8 @@ Vectors are grouped by their nearest pivot. Each group has a summary: its pivot,
 and the distances of its k members closest to the pivot. For a query q and a member x at
 distance d from pivot p, the product q.x lies within q.p - |q| d and q.p + |q| d. So the
 summaries alone give each query a score that its k-th best match reaches at least, and a query
-is sent only to groups that could beat it. Groups are cut into blocks of bounded size, so one
-vector that occurs very often costs more blocks and not a longer task.
+is sent only to groups that could beat it. Members and queries of a group are cut into blocks,
+so a vector or query that occurs very often costs more tasks and not a longer one.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from reelhouse.session import materialize
 #: Pivots are drawn from this many rows at most, and there are at most so many.
 PIVOT_SAMPLE = 20_000
 MOST_PIVOTS = 512
-#: Candidates of a block.
+#: Candidates of a block, and queries that meet them in one task. Both are dealt by hash, so these are means.
 BLOCK = 4096
+QUERY_BLOCK = 4096
 #: Guards the bounds against rounding.
 SLACK = 1e-6
 
@@ -117,14 +118,17 @@ def best_matches(
             for start in range(0, len(query), 4096):
                 part, there = query[start : start + 4096], cell[start : start + 4096]
                 yield pa.record_batch(
-                    [batch["id"].take(pa.array(part)), batch["vector"].take(pa.array(part)), pa.array(cells[there]), pa.array(blocks[there])],
-                    names=["id", "vector", "cell", "blocks"],
+                    [batch["id"].take(pa.array(part)), batch["vector"].take(pa.array(part)), pa.array(cells[there])], names=["id", "vector", "cell"]
                 )
 
-    routed = asked.mapInArrow(route, "id long, vector array<double>, cell long, blocks long")
-    routed = routed.select("id", "vector", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    cuts = spark.createDataFrame(pd.DataFrame({"cell": cells, "blocks": blocks}))
-    blocked = celled.join(F.broadcast(cuts), "cell").select("id", "vector", "cell", F.expr("pmod(xxhash64(id), blocks)").alias("block"))
+    routed = materialize(asked.mapInArrow(route, "id long, vector array<double>, cell long"), "knn-queries")
+    # One row per pivot.
+    asking = routed.groupBy("cell").count().toPandas().set_index("cell")["count"].reindex(cells, fill_value=0).to_numpy()
+    cuts = F.broadcast(spark.createDataFrame(pd.DataFrame({"cell": cells, "blocks": blocks, "parts": -(-asking // QUERY_BLOCK)})))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    own = lambda count: F.expr(f"pmod(xxhash64(id), {count})")
+    routed = routed.join(cuts, "cell").select("id", "vector", "cell", every("blocks").alias("block"), own("parts").alias("part"))
+    blocked = celled.join(cuts, "cell").where("parts > 0").select("id", "vector", "cell", own("blocks").alias("block"), every("parts").alias("part"))
 
     def solve(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
@@ -145,7 +149,8 @@ def best_matches(
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
 
-    local = routed.groupBy("cell", "block").cogroup(blocked.groupBy("cell", "block")).applyInArrow(solve, "query_id long, id long, score long")
+    group = "cell", "block", "part"
+    local = routed.groupBy(*group).cogroup(blocked.groupBy(*group)).applyInArrow(solve, "query_id long, id long, score long")
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = local.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -12,6 +12,7 @@ canonical JSON object: sorted keys, no spaces, no escapes beyond those JSON need
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import discard, materialize
 
+#: Arguments may be nested so deep.
+DEEPEST = 100
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
@@ -46,6 +49,33 @@ def problems(value: object, schema: dict, at: str = "$") -> Iterator[str]:
             yield from problems(item, schema["items"], f"{at}[{i}]")
 
 
+def parsed(text: str | None) -> object:
+    """The value of a JSON text; a ValueError says why it can't be written out as JSON again."""
+
+    def refuse(name: str) -> None:
+        raise ValueError("not JSON")
+
+    try:
+        value = json.loads(text or "null", parse_constant=refuse)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    except ValueError:
+        raise ValueError("not JSON") from None
+    level, depth = [value], 0
+    while level:
+        if depth > DEEPEST:
+            raise ValueError("nested too deeply")
+        for item in level:
+            if isinstance(item, float) and not math.isfinite(item):
+                raise ValueError("number out of range")
+        texts = [t for item in level for t in (item if isinstance(item, dict) else [item]) if isinstance(t, str)]
+        if any("\ud800" <= c <= "\udfff" for t in texts if not t.isascii() for c in t):
+            raise ValueError("half a surrogate pair")
+        level = [part for item in level if isinstance(item, dict | list) for part in (item.values() if isinstance(item, dict) else item)]
+        depth += 1
+    return value
+
+
 def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
@@ -81,7 +111,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``turn``, ``depth`` (NULL for calls that wait for each other), ``status`` (linked, unanswered
     or uncalled), ``problems`` of the arguments and the canonical ``json``. Of several results of
     one call the earliest counts, then the smallest; repeated calls get a row each. A NULL call id
-    is never linked. Arguments that are no JSON object, and unknown tools, are problems.
+    is never linked. Arguments that are no JSON object, and unknown tools, are problems. Arguments
+    that cannot be read, or not be written as JSON, stay as text.
     """
     answers = results.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", "content")).alias("answer"))
     linked = calls.select("conv_id", "call_id", "turn", "name", "arguments", "parent_id", F.lit(True).alias("called")).join(answers, ["conv_id", "call_id"], "left")
@@ -114,9 +145,9 @@ def _format(row: dict, schemas: dict[str, dict]) -> tuple[str, list[str], str]:
     if not row["called"]:
         return "uncalled", faults, canonical(whole)
     try:
-        arguments = json.loads(row["arguments"] or "null")
-    except ValueError:
-        arguments, faults = row["arguments"], ["$: not JSON"]
+        arguments = parsed(row["arguments"])
+    except ValueError as reason:
+        arguments, faults = row["arguments"], [f"$: {reason}"]
     schema = schemas.get(row["name"])
     if schema is None:
         faults.append("unknown tool")

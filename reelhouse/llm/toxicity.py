@@ -9,7 +9,8 @@ Terms sit in a trie. A Levenshtein automaton walks it, so a word with one letter
 or changed still finds its term. Both are combined into one deterministic automaton whose
 states are worked out when first reached. Near misses that clean documents hold are exempt.
 
-A term counts less where it is quoted: inside quotation marks with a word of reporting nearby.
+A term counts less where it is quoted: between an opening and its closing quotation mark, with a
+word of reporting nearby.
 A document's score is the chance that at least one of its terms is abuse.
 """
 
@@ -187,6 +188,7 @@ class Matcher(dict):
         self.lengths = sorted({len(s) for s in lexicon.stems})
         self.shared_lengths = sorted({len(s) for s in lexicon.shared})
         self.fuzzy = FuzzyTrie(sorted(t for t in lexicon.terms if len(t) >= FUZZY_FROM))
+        self.longest = max(map(len, lexicon.terms), default=0) + 1
 
     def __missing__(self, run: str) -> float | str:
         lower = run.lower()
@@ -209,7 +211,7 @@ class Matcher(dict):
         for n in self.lengths:
             if word[:n] in lexicon.stems:
                 return lexicon.stems[word[:n]]
-        if FUZZY_FROM - 1 <= len(word) <= LONGEST + 4 and word not in lexicon.exempt:
+        if FUZZY_FROM - 1 <= len(word) <= self.longest and word not in lexicon.exempt:
             term = self.fuzzy.find(word)
             if term:
                 return lexicon.terms[term] * MISSPELLED
@@ -218,24 +220,38 @@ class Matcher(dict):
     def score(self, text: str | None) -> float:
         """Chance that the text is toxic, 0 to 1."""
         runs = (text or "").split()
-        innocent, shared = 1 - self.lexicon.base, Counter()
+        innocent, shared, quoted = 1 - self.lexicon.base, Counter(), None
         for i, weight in enumerate(map(self.__getitem__, runs)):
             if isinstance(weight, str):
                 shared[weight] += 1
             elif weight:
-                innocent *= 1 - weight * (QUOTED if is_quoted(runs, i) else 1.0)
+                quoted = quotations(runs) if quoted is None else quoted
+                innocent *= 1 - weight * (QUOTED if i in quoted and is_reported(runs, i) else 1.0)
         for stem, uses in shared.items():
             gain, cost = self.lexicon.shared[stem]
             innocent *= 1 / (1 + math.exp(min(50.0, uses * gain - len(runs) * cost - PRIOR)))
         return 1 - innocent
 
 
-def is_quoted(runs: list[str], at: int) -> bool:
-    """Whether the run stands between quotation marks, with a word of reporting in the window around it."""
-    before, after = runs[max(0, at - WINDOW) : at + 1], runs[at : at + WINDOW + 1]
-    opened = any(r[0] in OPENING for r in before)
-    closed = any(r.rstrip(".,;:!?")[-1:] in CLOSING and r.rstrip(".,;:!?") for r in after)
-    return opened and closed and any(w in REPORTING for r in (*before, *after) for w in WORDS.findall(r.lower()))
+def quotations(runs: list[str]) -> set[int]:
+    """The runs between an opening quotation mark and the next closing one."""
+    quoted: set[int] = set()
+    opened = None
+    for i, run in enumerate(runs):
+        end = run.rstrip(".,;:!?")
+        if opened is None and run[0] in OPENING:
+            opened, closes = i, len(end) > 1 and end[-1] in CLOSING
+        else:
+            closes = opened is not None and end != "" and end[-1] in CLOSING
+        if closes:
+            quoted.update(range(opened, i + 1))
+            opened = None
+    return quoted
+
+
+def is_reported(runs: list[str], at: int) -> bool:
+    """Whether a word of reporting stands in the window around the run."""
+    return any(w in REPORTING for r in runs[max(0, at - WINDOW) : at + WINDOW + 1] for w in WORDS.findall(r.lower()))
 
 
 def toxicity_score(lexicon: Lexicon, text_col: str = "text") -> Column:

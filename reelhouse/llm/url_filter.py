@@ -35,16 +35,29 @@ ALLOWED_NAMES = (
     "blog journal magazine photo art design architecture engineering software docs developer python data research institute "
     "travel-guide railway airport bakery bookshop theology geometry climate ocean forest birds gardening-tips family-history radio podcast"
 ).split()
+#: Where a name may stand (``*``) in host and path.
+FORMS = (
+    ("*.example.com", "/en/1204"),
+    ("www.*.example.org", "/de/77.html"),
+    ("m.*.example.net", "/fr/5310/"),
+    ("blog.*.example.com", "/es/9"),
+    ("www.example.com", "/en/*/1204"),
+    ("example.org", "/*.html"),
+    ("m.example.net", "/fr/5310/*"),
+    ("blog.example.com", "/*/"),
+)
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled table: ``host``, ``path`` and ``label`` (1: block), each name under several hosts and paths."""
+    """The labelled table: ``host``, ``path`` and ``label`` (1: block).
+
+    Each name stands in hosts with ordinary paths, and in paths of ordinary hosts, so both can decide.
+    """
     hosts = [(name, label) for names, label in ((BLOCKED_NAMES, 1.0), (ALLOWED_NAMES, 0.0)) for name in names]
     named = spark.createDataFrame(hosts, "name string, label double")
-    forms = F.explode(F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in (
-        ("", ".example.com", "/en/1204"), ("www.", ".example.org", "/de/77.html"), ("m.", ".example.net", "/fr/5310/"), ("blog.", ".example.com", "/es/9"),
-    )])).alias("form")
-    return named.select("name", "label", forms).select(F.concat(F.col("form")[0], "name", F.col("form")[1]).alias("host"), F.col("form")[2].alias("path"), "label")
+    forms = F.explode(F.array(*[F.array(F.lit(host), F.lit(path)) for host, path in FORMS])).alias("form")
+    filled = lambda i: F.replace(F.col("form")[i], F.lit("*"), F.col("name"))
+    return named.select("name", "label", forms).select(filled(0).alias("host"), filled(1).alias("path"), "label")
 
 
 def host_of(url: Column) -> Column:

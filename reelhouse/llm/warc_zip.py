@@ -186,13 +186,17 @@ def stored_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
 
 
 def parse_record(data: bytes) -> tuple:
-    """The fields of FOUND from one record."""
+    """The fields of FOUND from one record; a response whose payload differs from its digest is an error."""
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, _ = block.partition(b"\r\n\r\n")
+    http, _, payload = block.partition(b"\r\n\r\n")
     length = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
     number = lambda name: int(i) if (i := fields.get(name, "").removeprefix("<urn:page:").rstrip(">")) else None
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "response":
+        payload = payload.removesuffix(b"\r\n\r\n")
+        if len(payload) != length or b32encode(sha1(payload).digest()).decode() != digest:
+            raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
     return number("WARC-Record-ID"), length, digest, fields["WARC-Type"], number("WARC-Refers-To"), fields.get("WARC-Target-URI")
 
 
@@ -221,7 +225,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     # Of the files, only their names are read here.
-    files = spark.read.format("binaryFile").load(folder).select("path")
-    found = files.mapInArrow(places, "path string, start long, size long")
-    blocks = found.repartition("path", F.floor(F.col("start") / READ_BLOCK)).sortWithinPartitions("path", "start")
+    files = spark.read.format("binaryFile").load(folder).select("path", "length")
+    # The places are few bytes, but each stands for a record to read. So the tasks follow the packages' size.
+    tasks = 1 + (files.agg(F.sum("length")).first()[0] or 0) // READ_BLOCK
+    found = files.select("path").mapInArrow(places, "path string, start long, size long")
+    blocks = found.repartition(tasks, "path", F.floor(F.col("start") / READ_BLOCK)).sortWithinPartitions("path", "start")
     return blocks.mapInArrow(records, FOUND)

@@ -9,6 +9,8 @@ from base64 import b32encode
 from hashlib import sha1
 from pathlib import Path
 
+import pytest
+
 from reelhouse.llm import knn_join, tool_calls, url_filter, warc_zip
 from reelhouse.llm.jobs import URL_RULES
 
@@ -34,7 +36,23 @@ def test_url_verdicts(spark):
         assert found[i].verdict in ({verdict} if verdict else {"allow", "block"})
 
 
-def test_archives_round_trip(spark, tmp_path):
+def test_url_model_on_names_it_has_not_seen(spark):
+    """Hosts and paths made of words that are in the labelled table, but in no such name."""
+    blocked = ["casino-bonus", "viagra-pills", "free-porn-cams", "poker-jackpot", "spam-links", "replica-watches"]
+    allowed = ["museum-guide", "history-books", "school-library", "garden-birds", "city-weather", "science-forum"]
+    urls = []
+    for names, verdict in ((blocked, "block"), (allowed, "allow")):
+        for name in names:
+            urls += [(f"http://{name}.example.net/en/88", verdict), (f"http://www.example.org/de/{name}/88.html", verdict)]
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, (), url_filter.fit_model(url_filter.labelled_urls(spark))).collect()}
+    for part in (0, 1):
+        right = [found[i] == verdict for i, (_, verdict) in enumerate(urls) if i % 2 == part]
+        assert sum(right) >= 0.9 * len(right), [urls[i] for i in found if found[i] != urls[i][1]]
+    assert not url_filter.judge_urls(pages.where("page_id < 0"), URL_RULES, url_filter.fit_model(url_filter.labelled_urls(spark))).collect()
+
+
+def test_archives_round_trip(spark, tmp_path, monkeypatch):
     rows = [(5, "http://a/ä\r\nb", "same"), (2, "u", "same"), (9, None, None), (7, "v", ""), (None, "w", "é\r\n\r\nx"), (3, "l", "y" * 300_000), (2, "u", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     warc_zip.write_archives(pages, str(tmp_path / "packed"))
@@ -49,11 +67,15 @@ def test_archives_round_trip(spark, tmp_path):
         with zipfile.ZipFile(file) as package:
             assert package.testzip() is None
             assert package.namelist() == [warc_zip.RECORDS, warc_zip.INDEX]
+    monkeypatch.setattr(warc_zip, "READ_BLOCK", 50_000)
+    spread = warc_zip.read_archives(spark, str(tmp_path / "packed"))
+    assert spread.rdd.getNumPartitions() >= 300_000 // 50_000
+    assert sorted(map(str, map(tuple, spread.drop("url").collect()))) == sorted(map(str, wanted))
     warc_zip.write_archives(pages.where("page_id < 0"), str(tmp_path / "empty"))
     assert warc_zip.read_archives(spark, str(tmp_path / "empty")).count() == 0
 
 
-def test_best_matches(spark):
+def test_best_matches(spark, monkeypatch):
     pick = random.Random(2)
     vectors = [(i, [pick.gauss(0, 1) for _ in range(6)]) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 400)]
     bad = [(400, None), (401, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (402, [float("nan")] * 6), (403, [float("inf")] * 6)]
@@ -68,6 +90,33 @@ def test_best_matches(spark):
     assert sorted(map(tuple, found.collect())) == wanted
     assert knn_join.best_matches(table, table.where("vec_id = 400")).count() == 0
     assert knn_join.best_matches(table.where("vec_id < 3"), table.where("vec_id < 3")).count() == 6
+    monkeypatch.setattr(knn_join, "BLOCK", 64)
+    monkeypatch.setattr(knn_join, "QUERY_BLOCK", 4)
+    assert sorted(map(tuple, knn_join.best_matches(table.where("vec_id % 20 = 0"), table).collect())) == wanted
+    assert not knn_join.best_matches(table.where("vec_id < 0"), table).collect()
+
+
+def test_damaged_records_are_found():
+    content = warc_zip.record(1, "u", b"page\r\n\r\n", None, "1970-01-01T00:00:00Z")
+    assert warc_zip.parse_record(content)[:2] == (1, 8)
+    with pytest.raises(ValueError, match="damaged"):
+        warc_zip.parse_record(content.replace(b"page", b"pale"))
+
+
+def test_arguments_that_cannot_be_written_as_json(spark):
+    # Made-up arguments, deliberately broken.
+    deep = "[" * 100_000 + "]" * 100_000
+    odd = {'{"a":"\\ud800"}': "half a surrogate pair", deep: "nested too deeply", "[" * 150 + "]" * 150: "nested too deeply", '{"a":Infinity}': "not JSON", '{"a":1e999}': "number out of range"}
+    calls = [(1, i, str(i), "add", text, None, "x") for i, text in enumerate(odd)]
+    columns = "conv_id long, turn long, call_id string, name string, arguments string, parent_id string, status string"
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string, depth long")
+    found = tool_calls.link_tool_calls(spark.createDataFrame(calls, columns), results, {"add": {}}).collect()
+    for row in found:
+        text = calls[row.turn][4]
+        assert row.problems == [f"$: {odd[text]}"]
+        assert json.loads(row.json)["arguments"] == text
+    assert len(found) == len(odd)
+    assert not tool_calls.link_tool_calls(spark.createDataFrame([], columns), results, {}).collect()
 
 
 def test_tool_calls(spark):

@@ -117,6 +117,21 @@ def test_misspelled_and_quoted_terms():
     assert toxicity.learn_lexicon([], []).terms == {}
 
 
+def test_automaton_and_quotations_decide():
+    """Made-up insults, misspelled or quoted: without its automaton the matcher misses some, without its window it blames quotations."""
+    terms = {"blorkhead": 0.99, "snarfblaster": 0.99, "zwoggelmeisterlichkeit": 0.99}
+    lexicon = toxicity.Lexicon(terms=terms)
+    slips = [t[:i] + change + t[i + 1 :] for t in terms for i in (1, 4, len(t) - 2) for change in ("", "x", t[i] * 2)]
+    abuse = [f"go away you {slip} and stay there" for slip in slips] + [f'he said "hello there" you {t} and "bye now"' for t in terms]
+    fair = [f'she said "{t}" to nobody' for t in terms] + [f"the word “you old {t}!” was quoted" for t in terms] + ["go away and stay there"]
+    caught = lambda matcher, texts: sum(matcher.score(t) >= 0.7 for t in texts)
+    whole, exact = toxicity.Matcher(lexicon), toxicity.Matcher(lexicon)
+    exact.fuzzy = toxicity.FuzzyTrie([])
+    assert caught(whole, abuse) == len(abuse) and caught(whole, fair) == 0
+    assert caught(exact, abuse) == len(terms)
+    assert sum(toxicity.Matcher(lexicon).score(t.replace("said", "").replace("quoted", "").replace("word", "")) >= 0.7 for t in fair) == 2 * len(terms)
+
+
 @pytest.mark.parametrize(("operator", "label", "least"), [("toxicity", "toxic", 0.95), ("quality", "quality", 0.97)])
 def test_held_out_accuracy(spark, operator, label, least):
     read = lambda name: spark.read.parquet(f"{landing_folder('sf0.1')}/{name}.parquet")
