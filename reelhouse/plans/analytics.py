@@ -11,7 +11,7 @@ threshold and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.model import AMAZON, NETFLIX, PLATFORMS, Platform
@@ -107,7 +107,11 @@ def platform_rating_gap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     A rating is attributed to every movies row with its id (so an id on both
     platforms counts on both); means are weighted per rating.
     """
-    per_movie = ratings_per_movie(ratings)
+    return rating_gap(ratings_per_movie(ratings), movies)
+
+
+def rating_gap(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
+    """The same from ``ratings_per_movie``."""
     joined = per_movie.join(movies.select(F.col("id").alias("movie_id"), "hosted_at"), "movie_id")
 
     def mean(platform: Platform):
@@ -134,7 +138,11 @@ def peak_launch_year(movies: DataFrame) -> DataFrame:
 def only_well_rated(ratings: DataFrame, movies: DataFrame, absent_from: Platform) -> DataFrame:
     """Distinct (title, rating) with a rating of exactly 4 or 5, for titles absent
     from one platform's catalog (SQL NOT IN semantics on the name)."""
-    well = ratings.where(F.col("rating").isin(4.0, 5.0)).select("movie_id", "rating").distinct()
+    return well_rated_titles(ratings.where(F.col("rating").isin(4.0, 5.0)).select("movie_id", "rating").distinct(), movies, absent_from)
+
+
+def well_rated_titles(well: DataFrame, movies: DataFrame, absent_from: Platform) -> DataFrame:
+    """The same from the distinct ``movie_id`` and ``rating`` of the good ratings."""
     named = well.join(
         movies.select(F.col("id").alias("movie_id"), F.col("name").alias("movie_name")), "movie_id"
     ).select("movie_name", "rating")
@@ -144,24 +152,34 @@ def only_well_rated(ratings: DataFrame, movies: DataFrame, absent_from: Platform
 
 def most_rated_titles(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` titles with the most ratings, merging ids and platforms that share a title."""
-    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
+    return busiest_titles(ratings_per_movie(ratings), movies, k)
+
+
+def busiest_titles(per_movie: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The same from ``ratings_per_movie``."""
     per_name = (
         per_movie.join(movies.select(F.col("id").alias("movie_id"), "name"), "movie_id")
         .groupBy("name")
-        .agg(F.sum("n").alias("movie_evaluations"))
+        .agg(F.sum("rows").alias("movie_evaluations"))
     )
     return per_name.orderBy(F.col("movie_evaluations").desc(), F.col("name").asc_nulls_last()).limit(k)
 
 
 def top_raters(ratings: DataFrame, platform: Platform, k: int = 5) -> DataFrame:
     """The ``k`` clients of a platform with the most ratings; ties by client_id text."""
-    return (
-        ratings.where(F.col("client_id").startswith(platform.client_prefix))
-        .groupBy("client_id")
-        .agg(F.count("*").alias("evaluations"))
-        .orderBy(F.col("evaluations").desc(), F.col("client_id").asc())
-        .limit(k)
-    )
+    own = ratings.where(F.col("client_id").startswith(platform.client_prefix))
+    return busiest_clients(ratings_per_client(own), platform, k)
+
+
+def ratings_per_client(ratings: DataFrame) -> DataFrame:
+    """Per client_id: ``evaluations``."""
+    return ratings.groupBy("client_id").agg(F.count("*").alias("evaluations"))
+
+
+def busiest_clients(per_client: DataFrame, platform: Platform, k: int = 5) -> DataFrame:
+    """The top raters from ``ratings_per_client``."""
+    own = per_client.where(F.col("client_id").startswith(platform.client_prefix))
+    return own.orderBy(F.col("evaluations").desc(), F.col("client_id").asc()).limit(k)
 
 
 def top_rater_breadth(ratings: DataFrame, platform: Platform, k: int = 5) -> DataFrame:
@@ -176,8 +194,8 @@ def top_rater_breadth(ratings: DataFrame, platform: Platform, k: int = 5) -> Dat
     )
 
 
-def day_movie_summary(ratings: DataFrame) -> DataFrame:
-    """Per rating day and movie: rows, non-NULL ratings, their sum, and rows per platform.
+def day_movie_summary(ratings: DataFrame, *more: Column) -> DataFrame:
+    """Per rating day and movie: rows, non-NULL ratings, their sum, rows per platform, and further aggregates.
 
     Its size is bounded by days times movies, far below the rating count, and
     both the choice of the latest day and the ranking read it, so it is
@@ -192,6 +210,7 @@ def day_movie_summary(ratings: DataFrame) -> DataFrame:
             F.count_if(F.col("client_id").startswith(p.client_prefix)).alias(f"{p.client_prefix}_rows")
             for p in PLATFORMS
         ],
+        *more,
     )
     return materialize(summary, "day-movie-summary")
 

@@ -158,11 +158,14 @@ def register_stage_tables(spark: SparkSession, root: str, database: str | None =
         )
         # The folder may have been published again since this session last read it.
         spark.catalog.refreshTable(stage)
+        path = F.col("_metadata.file_path").alias("file_path")
+        counts = spark.table(stage).groupBy(path).agg(F.count("*").alias("row_count"))
+        # A file without rows shows only in the folder. Of the files, no content is read here.
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(location).select(path)
         listings.append(
-            spark.table(stage)
-            .groupBy(F.col("_metadata.file_path").alias("file_path"))
-            .agg(F.count("*").alias("row_count"))
-            .select(F.lit(f"{prefix}{table}").alias("stage_name"), "file_path", "row_count")
+            files.join(counts, "file_path", "left").select(
+                F.lit(f"{prefix}{table}").alias("stage_name"), "file_path", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
+            )
         )
     out = listings[0]
     for extra in listings[1:]:

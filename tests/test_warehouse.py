@@ -7,6 +7,7 @@ import os
 import pytest
 
 from reelhouse import jobs
+from reelhouse.model import TABLE_SCHEMAS, Star
 from reelhouse.plans import warehouse
 from reelhouse.sources.review_tsv import read_review_tsv
 from reelhouse.sources.title_csv import read_title_csv
@@ -88,3 +89,10 @@ def test_append_load_takes_each_staged_file_once(spark, tmp_out):
     star.dates.limit(5).write.mode("append").parquet(stage)
     third = warehouse.append_staged_files(spark, "dates", stage, target, checkpoint).count()
     assert third == first + 5
+
+
+def test_a_published_table_without_rows_has_its_file_listed(spark, tmp_out):
+    none = Star(**{t: spark.createDataFrame([], schema) for t, schema in TABLE_SCHEMAS.items()})
+    warehouse.publish_star_tables(spark, none, tmp_out)
+    files = warehouse.register_stage_tables(spark, tmp_out, database="stage_empty").collect()
+    assert {(r.stage_name, r.row_count) for r in files} == {("stg_movies", 0), ("stg_dates", 0), ("stg_ratings", 0)}
