@@ -18,7 +18,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 ALLOW, BLOCK = "allow", "block"
 GRAM = 4
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 #: A url is blocked from this probability on, so names unlike any labelled one are allowed.
 LEAST_SURE = 0.8
 #: Hand-labelled examples: names of hosts that sell, bet, spam or track, and of ordinary ones.
@@ -71,8 +71,8 @@ def path_of(url: Column) -> Column:
 
 
 def grams(host: Column, path: Column) -> Column:
-    """Character n-grams of ``^host/path$``."""
-    text = F.concat(F.lit("^"), host, path, F.lit("$"))
+    """Character n-grams of ``^host/path$``, with all digits alike."""
+    text = F.translate(F.concat(F.lit("^"), host, path, F.lit("$")), "123456789", "000000000")
     starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (GRAM - 1), F.lit(1)))
     return F.transform(starts, lambda at: F.substring(text, at, F.lit(GRAM)))
 
