@@ -11,10 +11,12 @@ of them, four standard deviations below that mean (a linked pair is missed about
 3. Prefix: of m remaining values a node keeps its m - threshold + 1 rarest. Two nodes that
    agree in enough coordinates must meet in one of these.
 4. Skip: posting lists with the same members are merged into one.
-5. The members of a list are compared on their full shingle sets. A long list is cut into
-   blocks, each two of which are compared in a task of bounded size. A task returns a
-   spanning forest of its links and never the pairs themselves.
-6. Connected components of the links are the groups.
+   A long list is cut into blocks, each two of which meet in a task of bounded size.
+5. Collisions are counted: a member without a partner that agrees in enough coordinates leaves
+   the list. What remains of most lists is the same few near copies, so lists are merged again.
+6. Only these members are compared on their full shingle sets. A task returns a spanning
+   forest of its links and never the pairs themselves.
+7. Connected components of the links are the groups.
 """
 
 from __future__ import annotations
@@ -143,9 +145,12 @@ def near_duplicates(
         .select("print", F.col("first.row").alias("node"), "first.id", "first.n_shingles", "first.signature"),
         "shingle-nodes",
     )
-    lists = materialize(_posting_lists(nodes, match_threshold(percent / 100)), "posting-lists")
-    links = materialize(_confirmed_links(source, nodes, lists, shingle_words, percent), "near-links")
+    threshold = match_threshold(percent / 100)
+    lists = materialize(_posting_lists(nodes, threshold), "posting-lists")
+    matches = materialize(_matching_members(nodes, lists, threshold), "matching-members")
     discard(lists)
+    links = materialize(_confirmed_links(source, nodes, matches, shingle_words, percent), "near-links")
+    discard(matches)
     members = materialize(component_members(links), "near-members")
     grouped = nodes.select("print", "node").join(members, "node", "left")
     placed = described.drop("signature").join(grouped.select("print", F.coalesce("component", "node").alias("component")), "print", "left")
@@ -183,7 +188,40 @@ def _posting_lists(nodes: DataFrame, threshold: int) -> DataFrame:
     return prefix.join(merged.select("key", blocks.alias("blocks")), "key")
 
 
-def _confirmed_links(source: DataFrame, nodes: DataFrame, lists: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def agreeing(signatures: np.ndarray, threshold: int) -> np.ndarray:
+    """Whether each signature has a partner with the same values in ``threshold`` coordinates."""
+    counts = np.zeros((len(signatures), len(signatures)), np.uint8)
+    for column in signatures.T:
+        counts += column[:, None] == column
+    np.fill_diagonal(counts, 0)
+    return (counts >= threshold).any(axis=1)
+
+
+def _matching_members(nodes: DataFrame, lists: DataFrame, threshold: int) -> DataFrame:
+    """``key``, ``pair`` and ``node``: the members of each list's pairs of blocks that have a partner there, equal ones merged."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (key, pair), members, signatures in _runs_of_key(batches):
+            found = np.array(members)[agreeing(np.stack(signatures), threshold)]
+            if len(found):
+                yield pa.record_batch([pa.array(np.full(len(found), v)) for v in (key, pair)] + [pa.array(found)], names=["key", "pair", "node"])
+
+    own = F.expr("pmod(xxhash64(node), blocks)")
+    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.transform(
+            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own),
+            lambda other: F.least(other, own) * F.col("blocks") + F.greatest(other, own),
+        )
+    )
+    placed = lists.select("key", "node", F.explode(pairs).alias("pair")).join(nodes.select("node", "signature"), "node")
+    together = placed.repartition("key", "pair").sortWithinPartitions("key", "pair", "node")
+    matched = materialize(together.select("key", "pair", "node", F.col("signature").alias("data")).mapInArrow(match, "key long, pair long, node long"), "matches")
+    same = matched.groupBy("key", "pair").agg(F.count("*").alias("members"), F.expr("bit_xor(xxhash64(node))").alias("who"))
+    one = same.groupBy("members", "who").agg(F.min(F.struct("key", "pair")).alias("list")).select("list.*")
+    return matched.join(one, ["key", "pair"])
+
+
+def _confirmed_links(source: DataFrame, nodes: DataFrame, matches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node`` and ``first``: links that hold together each compared list, confirmed on full shingle sets."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,39 +232,36 @@ def _confirmed_links(source: DataFrame, nodes: DataFrame, lists: DataFrame, shin
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members, sets in _runs_of_key(batches):
+        for _, members, sets in _runs_of_key(batches):
             first = linked_groups(sets, percent)
             found = [(members[i], members[f]) for i, f in enumerate(first) if i != f]
             if found:
                 a, b = zip(*found, strict=True)
                 yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["node", "first"])
 
-    wanted = lists.select("node").distinct().join(nodes.select("node", "id", "print"), "node")
+    wanted = matches.select("node").distinct().join(nodes.select("node", "id", "print"), "node")
     texts, _ = split_by_membership(source, "id", wanted.select("id"))
     sets = texts.select("text").mapInArrow(sets_of, "print binary, shingles binary").join(wanted.select("node", "print"), "print")
     sets = materialize(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingle-sets")
-    own = F.expr("pmod(xxhash64(node), blocks)")
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own),
-            lambda other: F.least(other, own) * F.col("blocks") + F.greatest(other, own),
-        )
-    )
-    placed = lists.select("key", "node", F.explode(pairs).alias("pair"))
-    together = placed.join(sets, "node").repartition("key", "pair").sortWithinPartitions("key", "pair", "node")
-    return together.select("key", "pair", "node", "shingles").mapInArrow(compare, "node long, first long")
+    together = matches.join(sets, "node").repartition("key", "pair").sortWithinPartitions("key", "pair", "node")
+    return together.select("key", "pair", "node", F.col("shingles").alias("data")).mapInArrow(compare, "node long, first long")
 
 
-def _runs_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Nodes and shingle sets of each (key, pair), of which only one is held at a time."""
+def _runs_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], list[int], list[np.ndarray]]]:
+    """Nodes and their signatures or shingle sets of each (key, pair), of which only one is held at a time."""
     held, members, sets = None, [], []
     for batch in batches:
-        for key, pair, node, data in zip(*(batch[c].to_pylist() for c in ("key", "pair", "node", "shingles")), strict=True):
+        data = batch["data"]
+        if pa.types.is_binary(data.type):
+            numbers = [np.frombuffer(d, dtype=np.uint64) for d in data.to_pylist()]
+        else:
+            numbers = data.flatten().to_numpy().reshape(len(data), -1)
+        for key, pair, node, own in zip(*(batch[c].to_pylist() for c in ("key", "pair", "node")), numbers, strict=True):
             if (key, pair) != held:
                 if len(members) > 1:
-                    yield members, sets
+                    yield held, members, sets
                 held, members, sets = (key, pair), [], []
             members.append(node)
-            sets.append(np.frombuffer(data, dtype=np.uint64))
+            sets.append(own)
     if len(members) > 1:
-        yield members, sets
+        yield held, members, sets
