@@ -12,8 +12,8 @@ of them, four standard deviations below that mean (a linked pair is missed about
    agree in enough coordinates must meet in one of these.
 4. Skip: posting lists with the same members are merged into one.
    A long list is cut into blocks, each two of which meet in a task of bounded size.
-5. Collisions are counted: a member without a partner that agrees in enough coordinates leaves
-   the list. What remains of most lists is the same few near copies, so lists are merged again.
+5. Collisions are counted: a member stays in a list only for a partner that agrees with it in
+   enough coordinates, and that it meets in no list before this one.
 6. Only these members are compared on their full shingle sets. A task returns a spanning
    forest of its links and never the pairs themselves.
 7. Connected components of the links are the groups.
@@ -189,22 +189,36 @@ def _posting_lists(nodes: DataFrame, threshold: int) -> DataFrame:
 
 
 def agreeing(signatures: np.ndarray, threshold: int) -> np.ndarray:
-    """Whether each signature has a partner with the same values in ``threshold`` coordinates."""
+    """Which two signatures have the same values in ``threshold`` coordinates."""
     counts = np.zeros((len(signatures), len(signatures)), np.uint8)
     for column in signatures.T:
         counts += column[:, None] == column
     np.fill_diagonal(counts, 0)
-    return (counts >= threshold).any(axis=1)
+    return counts >= threshold
+
+
+def met_before(lists: list[np.ndarray], key: int) -> np.ndarray:
+    """Which two members stand together in a list with a smaller key as well."""
+    row = np.repeat(np.arange(len(lists)), [len(own) for own in lists])
+    keys = np.concatenate(lists)
+    row, keys = row[keys < key], keys[keys < key]
+    _, column, uses = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = uses > 1
+    place = np.cumsum(shared) - 1
+    present = np.zeros((len(lists), int(shared.sum())), np.float32)
+    present[row[shared[column]], place[column[shared[column]]]] = 1
+    return present @ present.T > 0
 
 
 def _matching_members(nodes: DataFrame, lists: DataFrame, threshold: int) -> DataFrame:
-    """``key``, ``pair`` and ``node``: the members of each list's pairs of blocks that have a partner there, equal ones merged."""
+    """``key``, ``pair`` and ``node``: members of each list, in pairs of its blocks, with a matching partner that they meet there first."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (key, pair), members, signatures in _runs_of_key(batches):
-            found = np.array(members)[agreeing(np.stack(signatures), threshold)]
-            if len(found):
-                yield pa.record_batch([pa.array(np.full(len(found), v)) for v in (key, pair)] + [pa.array(found)], names=["key", "pair", "node"])
+        for (key, pair), members, signatures, keys in _runs_of_key(batches, "signature", "keys"):
+            pairs = agreeing(np.stack(signatures), threshold)
+            if pairs.any():
+                found = np.array(members)[(pairs & ~met_before(keys, key)).any(axis=1)]
+                yield pa.record_batch([*(pa.array(np.full(len(found), v)) for v in (key, pair)), pa.array(found)], names=["key", "pair", "node"])
 
     own = F.expr("pmod(xxhash64(node), blocks)")
     pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
@@ -213,12 +227,11 @@ def _matching_members(nodes: DataFrame, lists: DataFrame, threshold: int) -> Dat
             lambda other: F.least(other, own) * F.col("blocks") + F.greatest(other, own),
         )
     )
-    placed = lists.select("key", "node", F.explode(pairs).alias("pair")).join(nodes.select("node", "signature"), "node")
-    together = placed.repartition("key", "pair").sortWithinPartitions("key", "pair", "node")
-    matched = materialize(together.select("key", "pair", "node", F.col("signature").alias("data")).mapInArrow(match, "key long, pair long, node long"), "matches")
-    same = matched.groupBy("key", "pair").agg(F.count("*").alias("members"), F.expr("bit_xor(xxhash64(node))").alias("who"))
-    one = same.groupBy("members", "who").agg(F.min(F.struct("key", "pair")).alias("list")).select("list.*")
-    return matched.join(one, ["key", "pair"])
+    # A node stands in at most as many lists as it has coordinates.
+    described = lists.groupBy("node").agg(F.collect_list("key").alias("keys")).join(nodes.select("node", "signature"), "node")
+    together = lists.select("key", "node", F.explode(pairs).alias("pair")).join(described, "node")
+    together = together.repartition("key", "pair").sortWithinPartitions("key", "pair", "node")
+    return together.select("key", "pair", "node", "signature", "keys").mapInArrow(match, "key long, pair long, node long")
 
 
 def _confirmed_links(source: DataFrame, nodes: DataFrame, matches: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -232,7 +245,7 @@ def _confirmed_links(source: DataFrame, nodes: DataFrame, matches: DataFrame, sh
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, members, sets in _runs_of_key(batches):
+        for _, members, sets in _runs_of_key(batches, "shingles"):
             first = linked_groups(sets, percent)
             found = [(members[i], members[f]) for i, f in enumerate(first) if i != f]
             if found:
@@ -244,24 +257,26 @@ def _confirmed_links(source: DataFrame, nodes: DataFrame, matches: DataFrame, sh
     sets = texts.select("text").mapInArrow(sets_of, "print binary, shingles binary").join(wanted.select("node", "print"), "print")
     sets = materialize(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingle-sets")
     together = matches.join(sets, "node").repartition("key", "pair").sortWithinPartitions("key", "pair", "node")
-    return together.select("key", "pair", "node", F.col("shingles").alias("data")).mapInArrow(compare, "node long, first long")
+    return together.select("key", "pair", "node", "shingles").mapInArrow(compare, "node long, first long")
 
 
-def _runs_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], list[int], list[np.ndarray]]]:
-    """Nodes and their signatures or shingle sets of each (key, pair), of which only one is held at a time."""
-    held, members, sets = None, [], []
+def _runs_of_key(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """(key, pair), its nodes, and for each column their arrays of numbers; only one such run is held at a time."""
+    held, members = None, []
     for batch in batches:
-        data = batch["data"]
-        if pa.types.is_binary(data.type):
-            numbers = [np.frombuffer(d, dtype=np.uint64) for d in data.to_pylist()]
-        else:
-            numbers = data.flatten().to_numpy().reshape(len(data), -1)
-        for key, pair, node, own in zip(*(batch[c].to_pylist() for c in ("key", "pair", "node")), numbers, strict=True):
+        arrays = zip(*(_arrays(batch[c]) for c in columns), strict=True)
+        for key, pair, node, own in zip(*(batch[c].to_pylist() for c in ("key", "pair", "node")), arrays, strict=True):
             if (key, pair) != held:
                 if len(members) > 1:
-                    yield held, members, sets
-                held, members, sets = (key, pair), [], []
-            members.append(node)
-            sets.append(own)
+                    yield held, *map(list, zip(*members, strict=True))
+                held, members = (key, pair), []
+            members.append((node, *own))
     if len(members) > 1:
-        yield held, members, sets
+        yield held, *map(list, zip(*members, strict=True))
+
+
+def _arrays(column: pa.Array) -> list[np.ndarray]:
+    """The rows of a list column, or those of a binary one as unsigned 64-bit integers."""
+    if pa.types.is_binary(column.type):
+        return [np.frombuffer(data, dtype=np.uint64) for data in column.to_pylist()]
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1]) if len(column) else []
