@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.membership import split_by_membership
+from reelhouse.llm.membership import split_by_membership
 from reelhouse.session import discard, materialize
 
 #: Deleted before texts are compared.

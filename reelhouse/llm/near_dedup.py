@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelhouse.operators.components import component_members
-from reelhouse.operators.membership import split_by_membership
+from reelhouse.llm.membership import split_by_membership
 from reelhouse.session import discard, materialize
 
 COORDINATES = 64

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from reelhouse.llm import bpe, exact_dedup, near_dedup, packing, quality, toxicity
 from reelhouse.llm.jobs import word_tokenizer
+from reelhouse.llm.membership import split_by_membership
 from tests.conftest import landing_folder
 
 SCHEMA = "doc_id long, text string, kept string, id string, rows long"
@@ -160,3 +161,11 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     assert sorted(str(r.doc_id) for r in left) == ["1", "3", "None"]
     assert [name for name, _ in corpus_pipeline.STAGES] == ["toxicity", "quality", "exact dedup", "near dedup", "packing"]
     assert os.path.exists(word_tokenizer())
+
+
+def test_membership_misses_no_key(spark):
+    rows = spark.range(1000).selectExpr("if(id = 7, null, id) AS key", "id AS value")
+    inside, outside = split_by_membership(rows, "key", rows.where("value % 50 = 7").select("key"))
+    assert {r.value for r in inside.collect()} >= set(range(7, 1000, 50))
+    assert inside.count() + outside.count() == 1000
+    assert outside.count() > 900
