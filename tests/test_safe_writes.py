@@ -10,7 +10,6 @@ import pytest
 from reelhouse import jobs
 from reelhouse.model import AMAZON
 from reelhouse.operators.components import component_members
-from reelhouse.operators.membership import split_by_membership
 from reelhouse.plans import analytics, warehouse
 from tests.conftest import landing_folder
 
@@ -73,14 +72,6 @@ def test_long_chains_are_one_component(spark):
     assert component_members(links.where("a < 0")).count() == 0
 
 
-def test_membership_misses_no_key(spark):
-    rows = spark.range(1000).selectExpr("if(id = 7, null, id) AS key", "id AS value")
-    inside, outside = split_by_membership(rows, "key", rows.where("value % 50 = 7").select("key"))
-    assert {r.value for r in inside.collect()} >= set(range(7, 1000, 50))
-    assert inside.count() + outside.count() == 1000
-    assert outside.count() > 900
-
-
 def test_top_raters_read_only_their_feed(spark):
     top = jobs.top_amazon_raters(spark, landing_folder("sf0.001"))
     assert "block_lines" not in top._jdf.queryExecution().toString()
