@@ -2,12 +2,13 @@
 
 The landing log is read as a file stream. Each of its deliveries gets one ledger row: a file is
 loaded once, a later delivery of it is a repeat, and a file with an id longer than the warehouse
-allows is refused as a whole. Rows once written are never written again, and the rows that a
-file brings appear in all three tables at the same moment.
+allows is refused as a whole. Loads never write stored rows again, and the rows that a file
+brings appear in all three tables at the same moment. Only ``forget`` takes rows out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from reelhouse.model import AMAZON, LENGTH_LIMITS, TITLE_CUT
 from reelhouse.operators.block_records import DEFAULT_LINES_PER_BUCKET
 from reelhouse.plans.warehouse import database_of
 from reelhouse.session import discard, materialize
+from reelhouse.streaming import forgetting
 from reelhouse.streaming.committed import CommittedTables
 from reelhouse.streaming.landed import ROW_SCHEMA, block_file_rows, complete_rows, review_file_reviews, review_file_rows
 from reelhouse.streaming.landing_stream import LOG_SCHEMA
@@ -40,6 +42,7 @@ class AppendLoad:
     block_folder, review_folder: where announced rating and review files are
     root: where the tables are written; only this job writes there
     checkpoint: the stream's checkpoint folder
+    refuse_long_ids: refuse files with ids that the warehouse's columns cannot take
     """
 
     spark: SparkSession
@@ -50,10 +53,11 @@ class AppendLoad:
     checkpoint: str
     max_files_per_trigger: int = 64
     lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET
+    refuse_long_ids: bool = True
     tables: CommittedTables = field(init=False)
 
     def __post_init__(self) -> None:
-        self.tables = CommittedTables(self.spark, self.root, SCHEMAS, LEDGER_SCHEMA, self.database)
+        self.tables = CommittedTables(self.spark, self.root, SCHEMAS | forgetting.SCHEMAS, LEDGER_SCHEMA, self.database)
         for name, schema in SCHEMAS.items():
             self.tables.create_view(name, ", ".join(c.split(" ")[0] for c in schema.split(", ")[1:]))
 
@@ -64,11 +68,20 @@ class AppendLoad:
 
     def run(self) -> DataFrame:
         """Load every delivery logged so far, then stop; returns the ledger. A later run goes on from there."""
+        forgetting.finish_erasure(self.tables)
         log = self.spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", self.max_files_per_trigger).option("maxFileAge", "36500d")
         load = log.parquet(self.log_path).writeStream.foreachBatch(self.load_batch)
         load.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination()
         return self.tables.ledger()
 
+    def forget(self, clients: DataFrame, requested_at: dt.datetime) -> DataFrame:
+        """Erase all ratings of these clients (``client_id``) and keep them out of every later load.
+
+        Returns the rows erased and kept out so far, per client. No load may run meanwhile.
+        """
+        forgetting.forget_clients(self.tables, clients, requested_at)
+        return forgetting.forgotten_rows(self.tables)
+
     def load_batch(self, log_rows: DataFrame, batch_id: int) -> None:
         if self.tables.is_committed(batch_id):
             return
@@ -115,12 +128,11 @@ class AppendLoad:
             titles = products.agg(F.min("product_title").alias("name"))
         return materialize(rows, "landed-rows"), materialize(titles, "landed-titles")
 
-    @staticmethod
-    def _checked(rows: DataFrame) -> DataFrame:
+    def _checked(self, rows: DataFrame) -> DataFrame:
         """Per file its rows, and whether one of those that it would add holds an id that is too long."""
         kept = F.col("movie_id").isNotNull() & F.col("rating_date").isNotNull() & F.col("client_id").isNotNull()
         long_movie = (F.length("movie_id") > LIMITS["movie_id"]) & (kept | (F.col("feed") == "reviews"))
-        refused = F.bool_or(F.coalesce(long_movie | (kept & (F.length("client_id") > LIMITS["client_id"])), F.lit(False)))
+        refused = F.bool_or(F.coalesce(long_movie | (kept & (F.length("client_id") > LIMITS["client_id"])), F.lit(False))) & F.lit(self.refuse_long_ids)
         return rows.groupBy("source_file").agg(F.count("*").alias("source_rows"), refused.alias("refused"))
 
     def _append(self, rows: DataFrame, titles: DataFrame, places: dict[str, int], batch_id: int) -> dict[str, dict[str, int]]:
@@ -133,8 +145,10 @@ class AppendLoad:
         days = days.join(self.tables.before("dates", batch_id), "date", "left_anti")
         movies = titles.groupBy("id").agg(first("name")).join(self.tables.before("movies", batch_id), "id", "left_anti")
         name = F.substring("first.name", 1, TITLE_CUT).alias("name")
+        ratings, forgotten = forgetting.keep_out(self.tables, complete_rows(rows))
+        self.tables.write("forgotten", forgotten, batch_id)
         parts = {
-            "ratings": complete_rows(rows).select("source_file", "rating_date", "client_id", "movie_id", "rating"),
+            "ratings": ratings.select("source_file", "rating_date", "client_id", "movie_id", "rating"),
             "dates": days.select("first.source_file", "date", *date_parts("date")),
             "movies": movies.select("first.source_file", "id", name, F.lit(None).cast("int").alias("launch_year"), F.lit(AMAZON.name).alias("hosted_at")),
         }

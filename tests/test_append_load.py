@@ -96,3 +96,44 @@ def test_a_stopped_batch_shows_nowhere_and_is_done_again(spark, landed, monkeypa
     # The stream may hand over a batch again after it was committed.
     again.load_batch(log_rows(spark, DELIVERIES[3:], 3), 1)
     assert outcome(again) == WANTED
+
+
+def stored_clients(job):
+    """Client ids in all Parquet files of the ratings table, shown or not."""
+    return {r.client_id for r in job.tables.stored("ratings").select("client_id").distinct().collect()}
+
+
+@pytest.mark.parametrize("stop_at", [None, "requests", "ratings", "forgotten", "replaced", "emptied", "erasures"])
+def test_forgotten_clients_leave_every_file_and_stay_out(spark, landed, monkeypatch, stop_at):
+    job = load(spark, landed)
+    for batch, names in enumerate((DELIVERIES[:1], DELIVERIES[1:2])):
+        job.load_batch(log_rows(spark, names, batch), batch)
+    # Rows that a stopped load left behind: no reader sees them, yet they hold a client.
+    job.tables.write("ratings", job.tables.stored("ratings").where("batch_id = 1").drop("batch_id"), 2)
+    clients = spark.createDataFrame([("NET7",), ("AMA7",), ("AMA7",), ("AMA99",), (None,)], "client_id string")
+    asked = dt.datetime(2007, 1, 3)
+    if stop_at:
+        write = type(job.tables).write
+
+        def stop(tables, name, rows, batch_id):
+            if batch_id < -1 and name == stop_at or stop_at == "emptied" and name == "ratings" and batch_id >= 0:
+                raise RuntimeError("executor lost")
+            return write(tables, name, rows, batch_id)
+
+        monkeypatch.setattr(type(job.tables), "write", stop)
+        with pytest.raises(RuntimeError):
+            job.forget(clients, asked)
+        monkeypatch.undo()
+    job = load(spark, landed)
+    found = lambda rows: {(r.client_id, r.erased, r.blocked) for r in rows.collect()}
+    for _ in range(2):
+        assert found(job.forget(clients, asked)) == {("NET7", 2, 0), ("AMA7", 1, 0)}
+    assert stored_clients(job) == {"NET8", "AMA8"}
+    assert spark.table(f"{job.database}.ratings").count() == 2
+
+    job.load_batch(log_rows(spark, DELIVERIES[3:], 3), 2)
+    assert found(job.forget(clients, asked)) == {("NET7", 2, 0), ("AMA7", 1, 1)}
+    assert stored_clients(job) == {"NET8", "AMA8"}
+    assert found(job.forget(spark.createDataFrame([("AMA8",)], "client_id string"), asked)) == {("NET7", 2, 0), ("AMA7", 1, 1), ("AMA8", 1, 0)}
+    assert [tuple(r) for r in spark.table(f"{job.database}.ratings").collect()] == [(dt.date(2004, 1, 2), "NET8", "1", None)]
+    assert spark.table(f"{job.database}.movies").count() == 3
