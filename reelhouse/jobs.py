@@ -114,7 +114,7 @@ def string_length_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_constraint_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _written(quality.star_constraint_report(_integrated(spark, folder), _star(spark, folder)), root, "star-constraint-report")
+    return _written(quality.star_constraint_report(_star(spark, folder)), root, "star-constraint-report")
 
 
 def malformed_block_records(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

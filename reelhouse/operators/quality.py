@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import calendar_day, empty_to_null
 from reelhouse.model import LENGTH_LIMITS, PRIMARY_KEYS, REQUIRED_COLUMNS, Star
-from reelhouse.operators import integrate
 from reelhouse.session import materialize
 
 
+BLOCKING = ("not_null", "length")
+
+
 def _as_text(column: str) -> F.Column:
     return F.col(column).cast("string")
 
@@ -97,61 +99,42 @@ def string_length_violations(loaded: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _rule(table: str, rule: str, violations: DataFrame, blocking: bool) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.col("violations").cast("long").alias("violations"),
-        F.lit(blocking).alias("blocking"),
-    )
+def _violations_per_key(table: str, rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key: its rows ``n``, those with a NULL that is not allowed, and those with too long a value."""
+    null = [F.col(c).isNull() for c in REQUIRED_COLUMNS[table]]
+    long = [F.coalesce(F.length(c) > n, F.lit(False)) for t, c, n in LENGTH_LIMITS if t == table]
+    either = lambda conditions: F.count_if(reduce(lambda a, b: a | b, conditions, F.lit(False)))
+    return rows.groupBy(*keys).agg(F.count("*").alias("n"), either(null).alias("nulls"), either(long).alias("too_long"))
+
 
+def _rules(table: str, summary: DataFrame, **violations: F.Column) -> DataFrame:
+    """One report row per rule, all from one aggregation of a summary."""
+    counts = summary.agg(*[F.coalesce(count, F.lit(0)).cast("long").alias(rule) for rule, count in violations.items()])
+    rows = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations"), F.lit(r in BLOCKING).alias("blocking")) for r in violations])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(rows))
 
-def star_constraint_report(integrated: Star, loaded: Star) -> DataFrame:
+
+def star_constraint_report(loaded: Star) -> DataFrame:
     """One row per (table_name, rule): violation counts and whether they block the load.
 
-    not_null and length block; primary_key and the two foreign keys are reported
-    only. All four ratings rules read one summary of ratings per
-    (movie_id, rating_date), a single map-side combined aggregation. The
-    summary and the two dimensions are far smaller than ratings and feed
-    several rules each, so each is computed once and written under the
-    session's checkpoint folder, which also cuts their lineage.
+    not_null and length block; primary_key and the two foreign keys are reported only. Each table
+    is read once, for a summary by its keys that answers all its rules. Those of movies and dates
+    also hold the keys that ratings may refer to, so they are written under the checkpoint root.
     """
-    integrated = Star(
-        movies=materialize(integrated.movies, "report-movies"),
-        dates=materialize(integrated.dates, "report-dates"),
-        ratings=integrated.ratings,
-    )
-    loaded_movies = integrate.movies_load_projection(integrated.movies)
-    parts = []
-    for table in ("dates", "movies"):
-        columns = REQUIRED_COLUMNS[table]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-        parts.append(_rule(table, "not_null", getattr(integrated, table).agg(F.count_if(any_null).alias("violations")), True))
-    for table, key in PRIMARY_KEYS.items():
-        dupes = getattr(integrated, table).groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("violations"))
-        parts.append(_rule(table, "primary_key", dupes, False))
-
-    ratings_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS["ratings"]])
-    ratings_limits = [(c, n) for t, c, n in LENGTH_LIMITS if t == "ratings"]
-    ratings_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in ratings_limits])
-    summary = loaded.ratings.groupBy("movie_id", "rating_date").agg(
-        F.count("*").alias("n"),
-        F.count_if(ratings_null).alias("nulls"),
-        F.count_if(ratings_long).alias("too_long"),
+    movies = materialize(_violations_per_key("movies", loaded.movies, "id"), "report-movies")
+    dates = materialize(_violations_per_key("dates", loaded.dates, "date"), "report-dates")
+    ratings = (
+        _violations_per_key("ratings", loaded.ratings, "movie_id", "rating_date")
+        .join(movies.select(F.col("id").alias("movie_id"), F.lit(True).alias("has_movie")), "movie_id", "left")
+        .join(dates.select(F.col("date").alias("rating_date"), F.lit(True).alias("has_date")), "rating_date", "left")
     )
-    summary = materialize(summary, "report-ratings-summary")
-    parts.append(_rule("ratings", "not_null", summary.agg(F.coalesce(F.sum("nulls"), F.lit(0)).alias("violations")), True))
-    movie_ids = integrated.movies.select(F.col("id").alias("movie_id")).distinct()
-    no_movie = summary.join(movie_ids, "movie_id", "left_anti")
-    parts.append(_rule("ratings", "foreign_key_movies", no_movie.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), False))
-    days = integrated.dates.select(F.col("date").alias("rating_date")).distinct()
-    no_day = summary.join(days, "rating_date", "left_anti")
-    parts.append(_rule("ratings", "foreign_key_dates", no_day.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), False))
-
-    movie_limits = [(c, n) for t, c, n in LENGTH_LIMITS if t == "movies"]
-    movies_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in movie_limits])
-    parts.append(_rule("movies", "length", loaded_movies.agg(F.count_if(movies_long).alias("violations")), True))
-    parts.append(_rule("ratings", "length", summary.agg(F.coalesce(F.sum("too_long"), F.lit(0)).alias("violations")), True))
+    nulls, too_long, repeated = F.sum("nulls"), F.sum("too_long"), F.count_if(F.col("n") > 1)
+    without = lambda key: F.sum(F.when(F.col(key).isNull(), F.col("n")))
+    parts = [
+        _rules("dates", dates, not_null=nulls, primary_key=repeated),
+        _rules("movies", movies, not_null=nulls, primary_key=repeated, length=too_long),
+        _rules("ratings", ratings, not_null=nulls, length=too_long, foreign_key_movies=without("has_movie"), foreign_key_dates=without("has_date")),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -308,7 +308,7 @@ def build_star_schema(
     star = integrated_star(conformed)
 
     report_path = _join(root, "reports", "star_constraint_report")
-    star_constraint_report(star, loaded_star(star)).write.mode("overwrite").parquet(report_path)
+    star_constraint_report(loaded_star(star)).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     blocking = report.where(F.col("blocking") & (F.col("violations") > 0)).collect()
     if blocking:

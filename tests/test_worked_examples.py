@@ -71,6 +71,17 @@ WANTED = {
         ("ratings", "client_id", 100, 0),
         ("ratings", "movie_id", 100, 0),
     ],
+    "star_constraint_report": [
+        ("dates", "not_null", 0, True),
+        ("dates", "primary_key", 0, False),
+        ("movies", "not_null", 1, True),
+        ("movies", "primary_key", 1, False),
+        ("movies", "length", 1, True),
+        ("ratings", "not_null", 0, True),
+        ("ratings", "length", 0, True),
+        ("ratings", "foreign_key_movies", 1, False),
+        ("ratings", "foreign_key_dates", 0, False),
+    ],
     "malformed_block_records": [
         ("f1", 7, "8,x,2004-02-01", "bad_rating"),
         ("f1", 8, "9,6,2004-02-03", "out_of_range"),
