@@ -82,6 +82,10 @@ class AppendLoad:
         forgetting.forget_clients(self.tables, clients, requested_at)
         return forgetting.forgotten_rows(self.tables)
 
+    def folders_to_delete(self) -> list[str]:
+        """Folders of earlier runs that may still hold forgotten clients. No reader needs them; their owner deletes them."""
+        return forgetting.finish_erasure(self.tables)
+
     def load_batch(self, log_rows: DataFrame, batch_id: int) -> None:
         if self.tables.is_committed(batch_id):
             return

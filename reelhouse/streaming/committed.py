@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 LEDGER, REPLACED = "ledger", "replaced"
 
+#: Batch folders that this process wrote.
+_written_here: set[str] = set()
+
 
 class CommittedTables:
     """The tables ``schemas`` and their ``ledger`` under ``root``, seen through views in ``database``."""
@@ -65,6 +68,16 @@ class CommittedTables:
         batches = self.stored(name).select("batch_id").distinct()
         return [r.batch_id for r in batches.join(self.shown(name).select("batch_id").distinct(), "batch_id", "left_anti").collect()]
 
+    def clear_hidden(self, name: str) -> list[str]:
+        """Empty the hidden batches that this run wrote; returns the folders of the others, which are left as they are."""
+        left = []
+        for batch_id in self.hidden_batches(name):
+            if self._path(name, batch_id) in _written_here:
+                self.empty(name, batch_id)
+            else:
+                left.append(self._path(name, batch_id))
+        return left
+
     def empty(self, name: str, batch_id: int) -> None:
         """Leave a batch of a table without rows."""
         self.write(name, self.spark.createDataFrame([], self.schemas[name]), batch_id)
@@ -81,6 +94,7 @@ class CommittedTables:
     def write(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write one batch's rows of a table; they show once the batch is committed."""
         rows.write.mode("overwrite").parquet(self._path(name, batch_id))
+        _written_here.add(self._path(name, batch_id))
         return self.spark.read.schema(self.schemas[name]).parquet(self._path(name, batch_id))
 
     def commit(self, rows: list[tuple], batch_id: int) -> None:

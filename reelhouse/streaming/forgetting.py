@@ -2,8 +2,9 @@
 
 A request is stored first, so every later load obeys it. Then the stored batches that hold one
 of its clients are written anew without them and take the old ones' place in one step. Last, the
-old ones are emptied, so that no stored file keeps an erased client. An erasure that stopped on
-the way is finished by the next load or request.
+old ones are emptied, so that no stored file keeps an erased client. Folders that an earlier run
+wrote are never emptied here: they are named for their owner to delete, and the erasure counts as
+finished only once they are gone. One that stopped on the way goes on with the next load or request.
 """
 
 from __future__ import annotations
@@ -39,17 +40,22 @@ def _newest_request(tables: CommittedTables) -> int:
     return tables.stored("requests").agg(F.min("batch_id")).first()[0] or -1
 
 
-def finish_erasure(tables: CommittedTables) -> None:
-    """Do what is left of the newest request; earlier ones were finished before it was taken."""
+def finish_erasure(tables: CommittedTables) -> list[str]:
+    """Do what is left of the newest request; earlier ones were carried out before it was taken.
+
+    Returns the folders of earlier runs that no reader sees any more but that still hold rows.
+    """
     request = _newest_request(tables)
     if request == -1 or tables.is_written("erasures", request):
-        return
+        return []
     if not tables.is_written(REPLACED, request):
         _rewrite(tables, request)
-    for batch_id in tables.hidden_batches("ratings"):
-        tables.empty("ratings", batch_id)
+    left = tables.clear_hidden("ratings")
+    if left:
+        return left
     rewritten = tables.stored(REPLACED).where(F.col("batch_id") == request).agg(F.count("*").cast("int").alias("rewritten_batches"))
     tables.write("erasures", rewritten.withColumn("finished_at", F.current_timestamp()), request)
+    return []
 
 
 def _rewrite(tables: CommittedTables, request: int) -> None:

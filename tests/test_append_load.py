@@ -137,3 +137,16 @@ def test_forgotten_clients_leave_every_file_and_stay_out(spark, landed, monkeypa
     assert found(job.forget(spark.createDataFrame([("AMA8",)], "client_id string"), asked)) == {("NET7", 2, 0), ("AMA7", 1, 1), ("AMA8", 1, 0)}
     assert [tuple(r) for r in spark.table(f"{job.database}.ratings").collect()] == [(dt.date(2004, 1, 2), "NET8", "1", None)]
     assert spark.table(f"{job.database}.movies").count() == 3
+
+
+def test_files_of_earlier_runs_are_named_and_not_touched(spark, landed, monkeypatch):
+    job = load(spark, landed)
+    job.load_batch(log_rows(spark, DELIVERIES[:1]), 0)
+    monkeypatch.setattr("reelhouse.streaming.committed._written_here", set())
+    clients = spark.createDataFrame([("NET7",)], "client_id string")
+    assert [tuple(r) for r in job.forget(clients, dt.datetime(2007, 1, 3)).collect()] == [("NET7", 2, 0)]
+    assert job.folders_to_delete() == [f"{landed}/star/ratings/batch_id=0"]
+    assert stored_clients(job) == {"NET7", "NET8"}
+    assert {r.client_id for r in spark.table(f"{job.database}.ratings").collect()} == {"NET8"}
+    job.tables.empty("ratings", 0)
+    assert job.folders_to_delete() == [] and job.tables.is_written("erasures", -2)
