@@ -97,6 +97,15 @@ def test_next_title_chances(ratings, rows):
     assert_same_rows(audience.next_title_chances(ratings).collect(), wanted)
 
 
+def test_next_titles_are_counted_where_pairs_are_formed(ratings, monkeypatch):
+    found = audience.next_title_chances(ratings)
+    after_pairs = found._jdf.queryExecution().executedPlan().toString().split("FlatMapGroupsInArrow")
+    # The pairs of single clients are neither joined, sent nor stored.
+    assert len(after_pairs) > 1 and "Aggregate" not in after_pairs[0]
+    monkeypatch.setattr(audience, "group_counts", lambda movies, days: (3, 4))
+    assert_same_rows(audience.next_title_chances(ratings).collect(), found.collect())
+
+
 def test_title_opinion_shifts(spark, ratings, rows):
     own = defaultdict(list)
     for day, _, movie, rating in rows:
