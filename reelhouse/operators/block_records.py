@@ -7,16 +7,16 @@ is a forward fill of header ids in line order.
 
 A plain window partitioned by file would send a whole file through one task, so
 a file holding a third of all lines would stall the job. Instead lines are cut
-into buckets of ``lines_per_bucket`` consecutive line numbers:
+into buckets of ``lines_per_bucket`` consecutive line numbers, and record lines are
+never sorted:
 
-1. one shuffle groups lines by ``(file, bucket)`` and forward-fills inside each
-   bucket, a window whose groups are bounded by the bucket size;
-2. each bucket is reduced to its last header, one aggregation with map-side
-   combining that gives a table with one row per bucket;
-3. over that small table, per file and in bucket order, the last header of the
-   preceding buckets is the carry into a bucket;
-4. the carry is joined back by ``(file, bucket)`` and fills what the bucket
-   itself could not.
+1. one aggregation with map-side combining keeps the buckets and their headers,
+   a table that is smaller than the lines by the length of a block;
+2. over one row per bucket, in bucket order, the last header of the preceding
+   buckets is the carry into a bucket;
+3. carry and headers cut each bucket into stretches of lines with one id;
+4. the lines are joined with the stretches of their bucket by hash. Only the
+   stretches are held in memory, whatever number of lines a task reads.
 
 The result does not depend on how the input is split or ordered.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.columns import empty_to_null, plain_decimal, strip_line_end
 
-DEFAULT_LINES_PER_BUCKET = 1 << 16
+DEFAULT_LINES_PER_BUCKET = 1 << 12
 
 
 def header_movie_id(text: Column) -> Column:
@@ -60,15 +60,37 @@ def fill_movie_ids(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PER_B
             "bucket": F.floor(F.col("line_no") / F.lit(lines_per_bucket)),
         }
     )
-    in_bucket = (
-        Window.partitionBy("file_name", "bucket")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = header_stretches(marked, lines_per_bucket).hint("shuffle_hash")
+    within = (
+        marked["file_name"].eqNullSafe(F.col("in_file"))
+        & (marked["bucket"] == F.col("in_bucket"))
+        & (marked["line_no"] >= F.col("first_line"))
+        & (marked["line_no"] < F.col("end_line"))
     )
-    local = marked.withColumn("local_id", F.last("header_id", ignorenulls=True).over(in_bucket))
-    kept = [c for c in local.columns if c not in ("header_id", "local_id", "bucket")]
-    return local.join(bucket_carry(marked), ["file_name", "bucket"], "left").select(
-        *kept, F.coalesce("local_id", "carry_id").alias("movie_id")
+    kept = [marked[c] for c in marked.columns if c not in ("header_id", "bucket")]
+    return marked.join(stretches, within, "left").select(*kept, "movie_id")
+
+
+def bucket_headers(marked: DataFrame) -> DataFrame:
+    """The headers of every (file, bucket) that holds lines, and one row without a header for its other lines."""
+    header_line = F.when(F.col("is_header"), F.col("line_no")).alias("header_line")
+    return marked.select("file_name", "bucket", header_line, "header_id").distinct()
+
+
+def header_stretches(marked: DataFrame, lines_per_bucket: int) -> DataFrame:
+    """Per (file, bucket) the stretches of lines, from ``first_line`` to before ``end_line``, that share a ``movie_id``."""
+    # Rows without a header fit no line. Left in, they let Spark use one scan here and for the carry.
+    headers = bucket_headers(marked)
+    bucket_start = F.col("bucket") * lines_per_bucket
+    # The carry begins above the first line, as that may be a header itself.
+    carried = bucket_carry(marked).where("carry_id IS NOT NULL").select("file_name", "bucket", bucket_start - 1, "carry_id")
+    following = F.lead("header_line").over(Window.partitionBy("file_name", "bucket").orderBy("header_line"))
+    return headers.union(carried).select(
+        F.col("file_name").alias("in_file"),
+        F.col("bucket").alias("in_bucket"),
+        F.col("header_line").alias("first_line"),
+        F.coalesce(following, bucket_start + lines_per_bucket).alias("end_line"),
+        F.col("header_id").alias("movie_id"),
     )
 
 
@@ -76,10 +98,9 @@ def bucket_carry(marked: DataFrame) -> DataFrame:
     """Per (file, bucket) that holds lines: the last header id of all earlier buckets of the file.
 
     No record line is sorted here. The running window sees one small row per bucket, so even a
-    file of a billion lines gives it 16,000 rows, and its memory does not grow with them.
+    file of a billion lines gives it 250,000 rows.
     """
-    header_line = F.when(F.col("is_header"), F.col("line_no"))
-    last_headers = marked.groupBy("file_name", "bucket").agg(F.max_by("header_id", header_line).alias("last_header"))
+    last_headers = bucket_headers(marked).groupBy("file_name", "bucket").agg(F.max_by("header_id", "header_line").alias("last_header"))
     earlier = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     return last_headers.select(
         "file_name", "bucket", F.last("last_header", ignorenulls=True).over(earlier).alias("carry_id")
@@ -102,6 +123,15 @@ def record_fields(text: Column) -> list[Column]:
     ]
 
 
+def parsed_once(fields: list[Column]) -> Column:
+    """The same columns, as the output of a generator.
+
+    Filters on plain columns are moved below the join with the movie ids, and repeat the whole
+    parsing of a line at every mention of a field. Spark compiles no expression of that length.
+    """
+    return F.inline(F.array(F.struct(*fields)))
+
+
 def parse_block_lines(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET) -> DataFrame:
     """One typed row per record line (headers dropped, blank lines kept).
 
@@ -110,7 +140,7 @@ def parse_block_lines(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PE
     """
     filled = fill_movie_ids(lines.select("file_name", "line_no", "line"), lines_per_bucket)
     return filled.where(~F.col("is_header")).select(
-        "file_name", "line_no", "text", "movie_id", *record_fields(F.col("text"))
+        "file_name", "line_no", "text", "movie_id", parsed_once(record_fields(F.col("text")))
     )
 
 
@@ -124,7 +154,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.select("file_name", "line_no", text.alias("text"))
         .where(header_movie_id(F.col("text")).isNull())
-        .select("file_name", "line_no", "text", *record_fields(F.col("text")))
+        .select("file_name", "line_no", "text", parsed_once(record_fields(F.col("text"))))
     )
 
 

@@ -56,7 +56,8 @@ def extract_block_ratings(
     Output is ``<out_path>/dataset=<name>/``, replacing earlier output, read back.
     """
     lines = read_block_files(spark, raw_path)
-    records = extracted_block_ratings(lines, lines_per_bucket)
+    # A task sorts what it writes by dataset. Rebalanced, its share has the same size for any volume.
+    records = extracted_block_ratings(lines, lines_per_bucket).hint("rebalance", "dataset")
     records.write.mode("overwrite").partitionBy("dataset").parquet(out_path)
     return spark.read.parquet(out_path).select("dataset", "line_no", "movie_id", "client_id", "rating", "rating_date")
 

@@ -6,7 +6,8 @@ one per line, so a line's offset inside its split is ``id - min(id)``. The
 number of lines before a split is a running sum over the (small) table of
 per-split line counts, taken per file in split order. Both branches come from
 one scan, so they see the same splits, and the result is the same for any
-split size.
+split size. The per-split table has one row for every 128 MB of text or so, and is
+broadcast: the lines themselves are neither moved nor sorted.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str], name_glob: s
         "first_seq",
         F.coalesce(F.sum("split_lines").over(before), F.lit(0)).alias("lines_before"),
     )
-    return raw.join(offsets, ["file_path", "split_start"]).select(
+    return raw.join(F.broadcast(offsets), ["file_path", "split_start"]).select(
         "file_path",
         "file_name",
         (F.col("lines_before") + F.col("seq") - F.col("first_seq") + 1).alias("line_no"),
@@ -74,4 +75,4 @@ def read_headed_lines(spark: SparkSession, path: str | list[str], name_glob: str
         F.when(F.row_number().over(in_file) == 1, F.col("first_seq")).alias("header_seq"),
     )
     below = F.col("header_seq").isNull() | (F.col("seq") > F.col("header_seq"))
-    return raw.join(headers, ["file_path", "split_start"]).where(below).select("file_path", "file_name", "header", "line")
+    return raw.join(F.broadcast(headers), ["file_path", "split_start"]).where(below).select("file_path", "file_name", "header", "line")

@@ -55,6 +55,18 @@ def test_carry_levels(spark):
     assert bucket_carry(marked).where("carry_id is not null").count() == 0
 
 
+def test_record_lines_are_not_sorted(spark, capsys):
+    lines = spark.createDataFrame([("f", 1, "1:"), ("f", 2, "7,5,2005-01-01")], "file_name string, line_no long, line string")
+    records = parse_block_lines(lines).where("try_cast(rating_date AS date) IS NOT NULL")
+    assert [(r.movie_id, r.client_id) for r in records.collect()] == [("1", "7")]
+    records.explain()
+    plan = capsys.readouterr().out
+    # Up to the join the lines are only read and dealt out; the filter on a parsed field stays above it.
+    side = plan[plan.index("ShuffledHashJoin"):].split("\n")[1:]
+    side = side[: next(i for i, row in enumerate(side) if "Scan" in row) + 1]
+    assert not any(word in row for row in side for word in ("Sort", "Window", "split("))
+
+
 def _write_files(folder: str, files: dict[str, list[str]]) -> None:
     for name, lines in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as handle:
