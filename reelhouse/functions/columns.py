@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.model import PLATFORMS
 
-# A date must be written as four, two and two digits separated by hyphens.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A date must be written as four, two and two digits separated by hyphens. There is no year 0.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal: optional sign, digits, optional point with more digits.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -25,10 +25,11 @@ def calendar_day(text: Column | str) -> Column:
     """The real calendar day written as yyyy-MM-dd, else NULL.
 
     Impossible days (2005-02-30), other layouts (06/01/2004, 20050607) and empty
-    text all give NULL instead of failing the job.
+    text all give NULL instead of failing the job. A cast reads such a text many times faster
+    than a parser for a date pattern.
     """
     text = _col(text)
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def date_parts(day: Column | str) -> list[Column]:

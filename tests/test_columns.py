@@ -29,3 +29,10 @@ def test_line_end_prefix_and_platform(spark):
         strip_line_end("line").alias("t"), prefixed("NET", "c").alias("p"), platform_of(F.lit("AMA1")).alias("pl")
     ).collect()
     assert [(r.t, r.p, r.pl) for r in row] == [("12,3", "NET12", "AMAZON"), ("7:", None, "AMAZON")]
+
+
+def test_only_whole_written_days_are_read(spark):
+    texts = ["2005-02-28", "2005-02-30", "0000-01-01", "0001-01-01", "2005-02-28\n", " 2005-02-28", "2005-2-8", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    days = [r.day for r in rows.select("i", calendar_day("t").cast("string").alias("day")).orderBy("i").collect()]
+    assert days == ["2005-02-28", None, None, "0001-01-01"] + [None] * 5
