@@ -107,29 +107,20 @@ def bucket_carry(marked: DataFrame) -> DataFrame:
     )
 
 
-def record_fields(text: Column) -> list[Column]:
-    """client_id, rating and rating_date of a record line.
+def with_record_fields(records: DataFrame) -> DataFrame:
+    """Record lines with client_id, rating and rating_date, parsed from ``text``.
 
     Fields one to three of the comma-split line, trimmed; empty or missing
     fields are NULL and further fields are ignored. The rating is kept only when
     it is a plain decimal number; the date stays text until it is conformed.
-    """
-    parts = F.split(text, ",")
-    field = [empty_to_null(F.trim(F.get(parts, i))) for i in range(3)]
-    return [
-        field[0].alias("client_id"),
-        plain_decimal(field[1]).alias("rating"),
-        field[2].alias("rating_date"),
-    ]
-
-
-def parsed_once(fields: list[Column]) -> Column:
-    """The same columns, as the output of a generator.
 
-    Filters on plain columns are moved below the join with the movie ids, and repeat the whole
-    parsing of a line at every mention of a field. Spark compiles no expression of that length.
+    The split line and its fields are outputs of generators. Plain columns would be put in the
+    place of every mention, so that a line is split again for each field and each filter on one.
     """
-    return F.inline(F.array(F.struct(*fields)))
+    split = records.select("*", F.explode(F.array(F.split("text", ","))).alias("parts"))
+    names = ("client_id", "rating", "rating_date")
+    fields = F.struct(*[empty_to_null(F.trim(F.get("parts", F.lit(i)))).alias(name) for i, name in enumerate(names)])
+    return split.select(*records.columns, F.inline(F.array(fields))).withColumn("rating", plain_decimal("rating"))
 
 
 def parse_block_lines(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PER_BUCKET) -> DataFrame:
@@ -139,9 +130,7 @@ def parse_block_lines(lines: DataFrame, lines_per_bucket: int = DEFAULT_LINES_PE
     ``rating`` and ``rating_date`` (text).
     """
     filled = fill_movie_ids(lines.select("file_name", "line_no", "line"), lines_per_bucket)
-    return filled.where(~F.col("is_header")).select(
-        "file_name", "line_no", "text", "movie_id", parsed_once(record_fields(F.col("text")))
-    )
+    return with_record_fields(filled.where(~F.col("is_header")).select("file_name", "line_no", "text", "movie_id"))
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -150,12 +139,8 @@ def record_lines(lines: DataFrame) -> DataFrame:
     Enough for anything that does not need to know the block a record sits in,
     such as the date dimension.
     """
-    text = strip_line_end("line")
-    return (
-        lines.select("file_name", "line_no", text.alias("text"))
-        .where(header_movie_id(F.col("text")).isNull())
-        .select("file_name", "line_no", "text", parsed_once(record_fields(F.col("text"))))
-    )
+    texts = lines.select("file_name", "line_no", strip_line_end("line").alias("text"))
+    return with_record_fields(texts.where(header_movie_id(F.col("text")).isNull()))
 
 
 def dataset_name(file_name: Column | str) -> Column:

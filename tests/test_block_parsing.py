@@ -122,3 +122,10 @@ def test_property_matches_sequential(spark, files, bucket):
         "file_name", "line_no", "movie_id", "client_id", "rating_date"
     )
     assert sorted(tuple(r) for r in parsed.collect()) == sorted(sequential_parse(files), key=lambda r: (r[0], r[1]))
+
+
+def test_a_record_is_split_once_whatever_is_asked_of_it(spark):
+    lines = spark.createDataFrame([("a.txt", 1, "7:"), ("a.txt", 2, "5,4,2004-02-01")], "file_name string, line_no long, line string")
+    asked = parse_block_lines(lines).where("client_id IS NOT NULL AND rating_date > '2004' AND rating > 3")
+    assert asked._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [(r.movie_id, r.client_id, r.rating) for r in asked.collect()] == [("7", "5", 4.0)]
