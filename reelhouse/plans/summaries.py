@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.spread import dealt_by_client
+
 STARS = (1.0, 2.0, 3.0, 4.0, 5.0)
 TRAITS = ("platform", "launch_year", "rating_year")
 
@@ -50,17 +52,21 @@ def rating_summary_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings, clients, movies and mean for every combination of platform, launch year and rating year, with all totals.
 
     ``grouped_by`` names the columns of a row's grouping; the others are NULL. A NULL launch year has
-    rows of its own. Repeated values are taken out before the grouping sets multiply the rows.
+    rows of its own. Clients are counted where all of a client's rows are: each names the groups it is in
+    once, and only the counts move.
     """
     traits = movies.select(F.col("id").alias("movie_id"), F.col("hosted_at").alias("platform"), "launch_year")
     yearly = ratings.withColumn("rating_year", F.year("rating_date"))
     counted = yearly.groupBy("movie_id", "rating_year").agg(F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
     counted = counted.join(traits, "movie_id")
-    seen = yearly.select("movie_id", "rating_year", "client_id").distinct().join(traits, "movie_id").select(*TRAITS, "client_id").distinct()
+    seen = dealt_by_client(yearly.select("movie_id", "rating_year", "client_id").join(traits, "movie_id").select(*TRAITS, "client_id")).distinct()
+    # The same numbers as grouping_id() gives: a bit for each column that is left out.
+    kept = lambda gid: [F.when(F.lit(gid & (4 >> i) == 0), F.col(c)).alias(c) for i, c in enumerate(TRAITS)]
+    groups = F.inline(F.array(*[F.struct(F.lit(gid).cast("long").alias("gid"), *kept(gid)) for gid in range(2 ** len(TRAITS))]))
     gid = F.grouping_id().alias("gid")
     parts = [
         counted.cube(*TRAITS).agg(gid, F.sum("n").alias("ratings"), F.count_distinct("movie_id").alias("movies"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating")),
-        seen.cube(*TRAITS).agg(gid, F.count_distinct("client_id").alias("clients")),
+        seen.select("client_id", groups).distinct().groupBy("gid", *TRAITS).agg(F.count("client_id").alias("clients")),
     ]
     # Both are small. A NULL equals a NULL in groups, other than in joins.
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("gid", *TRAITS)
