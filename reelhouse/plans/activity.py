@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import platform_of
 from reelhouse.model import NETFLIX
 from reelhouse.operators.ranking import top_k_with_ties
+from reelhouse.operators.spread import dealt_by_client
 
 
 def _with_platform(ratings: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def _month(day: str) -> Column:
 
 def client_activity_span(ratings: DataFrame) -> DataFrame:
     """Per client: first and last rating day, ratings, distinct movies, mean rating."""
-    return ratings.groupBy("client_id").agg(
+    return dealt_by_client(ratings).groupBy("client_id").agg(
         F.min("rating_date").alias("first_day"),
         F.max("rating_date").alias("last_day"),
         F.count("*").alias("ratings"),
