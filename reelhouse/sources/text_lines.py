@@ -12,7 +12,9 @@ broadcast: the lines themselves are neither moved nor sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -56,12 +58,14 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str], name_glob: s
     )
 
 
-def read_headed_lines(spark: SparkSession, path: str | list[str], name_glob: str | None = None) -> DataFrame:
-    """Lines of every file after its first one, which each of them carries as ``header``.
+def read_headed_lines(
+    spark: SparkSession, path: str | list[str], name_glob: str | None = None, of_header: Callable[[Column], Column] = lambda line: line
+) -> DataFrame:
+    """Lines of every file after its first one, each with ``header``: what ``of_header`` makes of that first line.
 
     A file's first line is the first one of its first split, so nothing is numbered. The header
-    is joined by split, not by file: a split is small, a file may be most of the input. Output:
-    ``file_path``, ``file_name``, ``header`` and ``line``.
+    is joined by split, not by file: a split is small, a file may be most of the input. So
+    ``of_header`` is computed once a split. Output: ``file_path``, ``file_name``, ``header`` and ``line``.
     """
     raw = _lines_by_split(spark, path, name_glob)
     splits = raw.groupBy("file_path", "split_start").agg(
@@ -73,6 +77,6 @@ def read_headed_lines(spark: SparkSession, path: str | list[str], name_glob: str
         "split_start",
         F.first("first_line").over(in_file).alias("header"),
         F.when(F.row_number().over(in_file) == 1, F.col("first_seq")).alias("header_seq"),
-    )
+    ).withColumn("header", of_header(F.col("header")))
     below = F.col("header_seq").isNull() | (F.col("seq") > F.col("header_seq"))
     return raw.join(F.broadcast(headers), ["file_path", "split_start"]).where(below).select("file_path", "file_name", "header", "line")
